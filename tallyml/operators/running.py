@@ -27,15 +27,14 @@ from tallyml.operators.joins import broadcast_if_small
 DEFAULT_BUCKETS = 256
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
+# Cut values shipped to every executor are capped at this many doubles in total.
+MAX_BROADCAST_CUTS = 2_000_000
 
 
-def _join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    small = broadcast_if_small(small)
+def _join_small(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], max_rows: int = 100_000
+) -> DataFrame:
+    small = broadcast_if_small(small, max_rows)
     renamed = small
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
@@ -65,7 +64,7 @@ def assign_buckets(
     cuts = df.groupBy(*group_cols).agg(
         F.percentile_approx(F.col(order_col), probs, 10 * num_buckets).alias("__cuts")
     )
-    with_cuts = _join_small(df, cuts, group_cols)
+    with_cuts = _join_small(df, cuts, group_cols, max_rows=max(1, MAX_BROADCAST_CUTS // num_buckets))
     x = F.col(order_col)
     if descending:
         bucket = F.size(F.filter(F.col("__cuts"), lambda c: c > x))
