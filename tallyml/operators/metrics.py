@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyml.operators.joins import broadcast_if_small
 from tallyml.operators.running import DEFAULT_BUCKETS, running_totals
+from tallyml.sources.tables import checkpointed
 
 _ALL = "__all"
 
@@ -52,30 +53,53 @@ def _join_keys(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str =
     return big.join(small, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-# --------------------------------------------------------------------------- exact curves
+# --------------------------------------------------------------------------- score counts
 
 
-def score_curve(
+def _keys(group_cols: Sequence[str]) -> list[str]:
+    return list(group_cols) if group_cols else [_ALL]
+
+
+def score_counts(
     df: DataFrame,
     group_cols: Sequence[str] = (),
     label: str = "label",
     score: str = "score",
-    num_buckets: int = DEFAULT_BUCKETS,
+    prediction: str | None = None,
+) -> DataFrame:
+    """The one pass over scored rows that every metric here starts from.
+
+    Per group and distinct score (and distinct prediction, when given): ``p`` and ``n``,
+    the positive and negative rows.  Rows lacking a label or score are left out.  The
+    aggregate is partial (map-side) and checkpointed, so the scored table is read once no
+    matter how many metrics are derived from it.
+    """
+    df, keys = _groups(usable(df, label, score), group_cols)
+    pos = (F.col(label) == 1).cast("long")
+    by = [*keys, F.col(score).alias("threshold")]
+    if prediction is not None:
+        by.append(F.col(prediction).alias("prediction"))
+    counts = df.groupBy(*by).agg(F.sum(pos).alias("p"), F.sum(1 - pos).alias("n"))
+    return checkpointed(counts)
+
+
+def curve_from_counts(
+    counts: DataFrame, group_cols: Sequence[str] = (), num_buckets: int | None = DEFAULT_BUCKETS
 ) -> DataFrame:
     """One row per group and distinct score, highest score first.
 
     Columns: the group columns, ``threshold`` (the score), ``p``/``n`` (positive and
     negative rows at that score), ``tp``/``fp`` (rows at that score or higher), ``prev_tp``/
-    ``prev_fp`` (rows strictly higher) and the group totals ``P``/``N``.
+    ``prev_fp`` (rows strictly higher) and the group totals ``n_pos``/``n_neg``.
     """
-    df, keys = _groups(usable(df, label, score), group_cols)
-    pos = (F.col(label) == 1).cast("long")
-    counts = df.groupBy(*keys, F.col(score).alias("threshold")).agg(
-        F.sum(pos).alias("p"), F.sum(1 - pos).alias("n")
-    )
-    cum = running_totals(counts, keys, "threshold", ["p", "n"], descending=True,
+    keys = _keys(group_cols)
+    per_score = counts
+    if "prediction" in counts.columns:
+        per_score = counts.groupBy(*keys, "threshold").agg(
+            F.sum("p").alias("p"), F.sum("n").alias("n"))
+    cum = running_totals(per_score, keys, "threshold", ["p", "n"], descending=True,
                          num_buckets=num_buckets)
-    totals = counts.groupBy(*keys).agg(F.sum("p").alias("n_pos"), F.sum("n").alias("n_neg"))
+    totals = per_score.groupBy(*keys).agg(F.sum("p").alias("n_pos"), F.sum("n").alias("n_neg"))
     curve = _join_keys(cum, totals, keys).select(
         *keys, "threshold", "p", "n",
         F.col("cum_p").alias("tp"), F.col("cum_n").alias("fp"),
@@ -85,6 +109,17 @@ def score_curve(
     return _finish(curve, group_cols)
 
 
+def score_curve(
+    df: DataFrame,
+    group_cols: Sequence[str] = (),
+    label: str = "label",
+    score: str = "score",
+    num_buckets: int | None = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """The exact curve of scored rows (see :func:`curve_from_counts`)."""
+    return curve_from_counts(score_counts(df, group_cols, label, score), group_cols, num_buckets)
+
+
 def f_measure(curve: DataFrame) -> Column:
     """F1 of class 1 at a curve point: 2tp / (tp + fp + P), 0 when P is 0."""
     return F.when(F.col("n_pos") == 0, F.lit(0.0)).otherwise(
@@ -107,7 +142,7 @@ def best_f1(curve: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
 
 
 def areas(curve: DataFrame, group_cols: Sequence[str] = (), null_pr_if_one_class=False) -> DataFrame:
-    """Exact trapezoid ROC and PR areas per group from a :func:`score_curve`.
+    """Exact trapezoid ROC and PR areas per group from a curve.
 
     ROC: sum of n * (tp - p/2) / (P * N), tied scores counting half; null with one class.
     PR: sum of (p / P) * (prec + prev_prec) / 2 with the first point using its own
@@ -134,52 +169,32 @@ def areas(curve: DataFrame, group_cols: Sequence[str] = (), null_pr_if_one_class
     return _finish(out, group_cols)
 
 
-# --------------------------------------------------------------------------- binned curves
+def coarse_curve(curve: DataFrame, group_cols: Sequence[str] = (), max_points: int = 1000) -> DataFrame:
+    """At most ``max_points`` points per group, each holding about an equal share of rows.
 
-
-def binned_curve(
-    df: DataFrame,
-    group_cols: Sequence[str] = (),
-    label: str = "label",
-    score: str = "score",
-    max_points: int = 1000,
-    accuracy: int = 100_000,
-) -> DataFrame:
-    """A curve of at most ``max_points`` points per group, in two passes over the rows.
-
-    Rows are cut at approximate score quantiles (weighted by rows, so every bin holds about
-    1/max_points of the group) into contiguous bins; the group's highest score gets a bin of
-    its own.  Each bin becomes one point whose threshold is the lowest score in the bin;
-    ``tp``/``fp`` count the rows at or above that threshold exactly, so F1 values at the
-    returned thresholds are exact and only the set of thresholds is coarse.
+    Consecutive scores are merged into bins of roughly 1/(max_points - 1) of the group's
+    rows; the highest score always keeps a point of its own.  A bin's point sits at its
+    lowest score, where ``tp``/``fp`` are exact, so F1 values at the returned thresholds are
+    exact and only the set of thresholds is coarse.  Areas over the coarse curve count
+    the rows inside one bin as tied.
     """
-    df, keys = _groups(usable(df, label, score), group_cols)
-    n_cuts = max(max_points - 2, 1)
-    probs = [i / (n_cuts + 1) for i in range(1, n_cuts + 1)]
-    cuts = df.groupBy(*keys).agg(
-        F.percentile_approx(F.col(score), probs, accuracy).alias("__cuts"),
-        F.max(score).alias("__top"),
+    df, keys = _groups(curve, group_cols)
+    total = (F.col("n_pos") + F.col("n_neg")).cast("double")
+    before = (F.col("prev_tp") + F.col("prev_fp")).cast("double")
+    bin_no = F.when(before == 0, F.lit(0)).otherwise(
+        1 + F.floor(before * F.lit(max_points - 1) / total)).cast("long")
+    coarse = df.withColumn("__bin", bin_no).groupBy(*keys, "__bin").agg(
+        F.min("threshold").alias("threshold"),
+        F.sum("p").alias("p"), F.sum("n").alias("n"),
+        F.max("tp").alias("tp"), F.max("fp").alias("fp"),
+        F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"),
     )
-    rows = _join_keys(df, cuts, keys, max_rows=max(1, 2_000_000 // max_points))
-    x = F.col(score)
-    bin_no = F.when(x == F.col("__top"), F.lit(0)).otherwise(
-        1 + F.size(F.filter(F.col("__cuts"), lambda c: c > x)))
-    pos = (F.col(label) == 1).cast("long")
-    bins = rows.withColumn("__bin", bin_no).groupBy(*keys, "__bin").agg(
-        F.min(score).alias("threshold"), F.sum(pos).alias("p"), F.sum(1 - pos).alias("n"))
-    # at most max_points rows per group: a window over one group's bins is bounded
-    w = Window.partitionBy(*keys).orderBy("__bin")
-    w_all = Window.partitionBy(*keys)
-    curve = bins.select(
-        *keys, "threshold", "p", "n",
-        F.sum("p").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("tp"),
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("fp"),
-        F.sum("p").over(w_all).alias("n_pos"),
-        F.sum("n").over(w_all).alias("n_neg"),
+    out = coarse.select(
+        *keys, "threshold", "p", "n", "tp", "fp",
+        (F.col("tp") - F.col("p")).alias("prev_tp"), (F.col("fp") - F.col("n")).alias("prev_fp"),
+        "n_pos", "n_neg",
     )
-    curve = curve.withColumn("prev_tp", F.col("tp") - F.col("p")).withColumn(
-        "prev_fp", F.col("fp") - F.col("n"))
-    return _finish(curve, group_cols)
+    return _finish(out, group_cols)
 
 
 # --------------------------------------------------------------------------- hard labels
@@ -207,6 +222,21 @@ def confusion(
     return _finish(out, group_cols)
 
 
+def confusion_from_counts(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """tp, fp, fn, tn per group from :func:`score_counts` taken with a prediction column."""
+    keys = _keys(group_cols)
+    yes, no = F.col("prediction") == 1, F.col("prediction") == 0
+
+    def total(cond: Column, col: str) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col(col)).otherwise(F.lit(0))), F.lit(0)).cast("long")
+
+    out = counts.groupBy(*keys).agg(
+        total(yes, "p").alias("tp"), total(yes, "n").alias("fp"),
+        total(no, "p").alias("fn"), total(no, "n").alias("tn"),
+    )
+    return _finish(out, group_cols)
+
+
 def confusion_long(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Four rows per group: (label, prediction, n)."""
     cells = F.array(

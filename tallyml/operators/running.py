@@ -12,7 +12,9 @@ ordered rows of each group are cut into contiguous buckets at approximate quanti
 4. running sums are taken inside each (group, bucket) window and the bucket's offset added.
 
 Every window partition therefore holds about ``1 / num_buckets`` of a group.  The result is
-exact: the cuts only decide how work is split, never which rows are counted.
+exact: the cuts only decide how work is split, never which rows are counted.  By default the
+bucket count is chosen from the data so that no bucket holds more than ``ROWS_PER_BUCKET``
+rows; when every group is that small a plain window per group is used.
 """
 
 from __future__ import annotations
@@ -23,8 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyml.operators.joins import broadcast_if_small
+from tallyml.sources.tables import checkpointed
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = None
+# When the bucket count is chosen from the data, no bucket holds more rows than this.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
 
 
 # Cut values shipped to every executor are capped at this many doubles in total.
@@ -50,7 +56,7 @@ def assign_buckets(
     group_cols: Sequence[str],
     order_col: str,
     descending: bool,
-    num_buckets: int = DEFAULT_BUCKETS,
+    num_buckets: int = 256,
     bucket_col: str = "__bucket",
 ) -> DataFrame:
     """Add ``bucket_col``: contiguous, ordered buckets of ``order_col`` within each group.
@@ -73,13 +79,21 @@ def assign_buckets(
     return with_cuts.withColumn(bucket_col, bucket).drop("__cuts")
 
 
+def buckets_for(df: DataFrame, group_cols: Sequence[str],
+                rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets needed so that no bucket of the largest group exceeds ``rows_per_bucket``."""
+    sizes = df.groupBy(*group_cols).count() if group_cols else df.groupBy().count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    return int(min(MAX_BUCKETS, max(1, -(-largest // rows_per_bucket))))
+
+
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
     order_col: str,
     value_cols: Sequence[str],
     descending: bool = True,
-    num_buckets: int = DEFAULT_BUCKETS,
+    num_buckets: int | None = DEFAULT_BUCKETS,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``<prefix><v>``: the sum of ``v`` over rows of the same group up to this row.
@@ -92,6 +106,18 @@ def running_totals(
     """
     group_cols = list(group_cols)
     value_cols = list(value_cols)
+    if num_buckets is None:
+        num_buckets = buckets_for(df, group_cols)
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    if num_buckets <= 1:
+        # every group fits one window partition of bounded size
+        whole = Window.partitionBy(*group_cols).orderBy(order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        out = df.withColumn("__bucket", F.lit(0))
+        for v in value_cols:
+            out = out.withColumn(f"{prefix}{v}", F.sum(v).over(whole))
+            out = out.withColumn(f"{prefix}prev_{v}", F.col(f"{prefix}{v}") - F.col(v))
+        return out
     bucketed = assign_buckets(df, group_cols, order_col, descending, num_buckets)
     keys = group_cols + ["__bucket"]
 
@@ -108,7 +134,6 @@ def running_totals(
     )
     with_offsets = _join_small(bucketed, offsets, keys)
 
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     within = Window.partitionBy(*keys).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -125,7 +150,7 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     names: Sequence[str],
-    num_buckets: int = DEFAULT_BUCKETS,
+    num_buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation, per group, over non-null values.
 
@@ -135,7 +160,9 @@ def exact_quantiles(
     group with ``n_values`` and one column per name in ``names``.
     """
     values = long_df.where(F.col(value_col).isNotNull())
-    counts = values.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("__c"))
+    # one pass over the input: distinct values and their counts, read by every later step
+    counts = checkpointed(
+        values.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("__c")))
     ranked = running_totals(
         counts, [group_col], value_col, ["__c"], descending=False,
         num_buckets=num_buckets, prefix="__cum",

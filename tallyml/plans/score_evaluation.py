@@ -21,7 +21,8 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.confusion(scored_rows(spark, data_dir), MODEL)
+    counts = M.score_counts(scored_rows(spark, data_dir), MODEL, prediction="prediction")
+    return M.confusion_from_counts(counts, MODEL)
 
 
 def score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +96,15 @@ def report(scored: DataFrame, group_cols=("model_name",), label="label",
            score="score", prediction="prediction") -> DataFrame:
     """One row of evaluation metrics per group: areas, counts and class metrics."""
     group_cols = list(group_cols)
-    scored = M.usable(scored, label, score)
-    counts = M.confusion(scored, group_cols, label, prediction)
+    by_score = M.score_counts(scored, group_cols, label, score, prediction)
+    counts = M.confusion_from_counts(by_score, group_cols)
     m = M.count_metrics(counts)
     count_part = counts.select(
         *group_cols, "tp", "fp", "fn", "tn",
         *[m[c].alias(c) for c in ("hard_roc_auc", "hard_pr_auc", "accuracy", "precision_1",
                                   "recall_1", "f1_1", "weighted_f1", "fpr_0", "tpr_1")],
     )
-    curve = M.score_curve(scored, group_cols, label, score)
+    curve = M.curve_from_counts(by_score, group_cols)
     area_part = broadcast_if_small(M.areas(curve, group_cols, null_pr_if_one_class=True))
     joined = count_part.join(area_part, group_cols, "left")
     return joined.select(*group_cols, *REPORT_COLUMNS)
@@ -142,13 +143,18 @@ def prior_threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def threshold_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and class-1 metrics under three thresholds: 0.5, the label rate, best F1."""
-    rows = scored_rows(spark, data_dir)
-    best = M.best_f1(M.score_curve(rows, MODEL), MODEL).select(
-        "model_name", F.col("threshold").alias("t_best"))
-    policies = _priors(rows).withColumnRenamed("threshold", "t_prior").join(best, "model_name")
-    joined = rows.join(broadcast_if_small(policies), "model_name")
-    y, s = F.col("label"), F.col("score")
+    """Counts and class-1 metrics under three thresholds: 0.5, the label rate, best F1.
+
+    All three are evaluated on the per-score counts, so the scored rows are read once.
+    """
+    counts = M.score_counts(scored_rows(spark, data_dir), MODEL)
+    curve = M.curve_from_counts(counts, MODEL)
+    best = M.best_f1(curve, MODEL).select("model_name", F.col("threshold").alias("t_best"))
+    totals = counts.groupBy("model_name").agg(
+        (F.sum("p").cast("double") / (F.sum("p") + F.sum("n")).cast("double")).alias("t_prior"))
+    policies = broadcast_if_small(totals.join(best, "model_name"))
+    joined = counts.join(policies, "model_name")
+    s, p, n = F.col("threshold"), F.col("p"), F.col("n")
     decisions = {
         "half": (F.lit(0.5), s > F.lit(0.5)),
         "prior": (F.col("t_prior"), s > F.col("t_prior")),
@@ -157,9 +163,9 @@ def threshold_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     aggs = []
     for name, (threshold, yes) in decisions.items():
         aggs.append(F.first(threshold).alias(f"{name}__threshold"))
-        for cell, cond in (("tp", yes & (y == 1)), ("fp", yes & (y == 0)),
-                           ("fn", ~yes & (y == 1)), ("tn", ~yes & (y == 0))):
-            aggs.append(F.sum(F.when(cond, 1).otherwise(0)).cast("long").alias(f"{name}__{cell}"))
+        for cell, value in (("tp", F.when(yes, p)), ("fp", F.when(yes, n)),
+                            ("fn", F.when(~yes, p)), ("tn", F.when(~yes, n))):
+            aggs.append(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(f"{name}__{cell}"))
     wide = joined.groupBy("model_name").agg(*aggs)
     structs = []
     for name in decisions:
@@ -177,14 +183,14 @@ def threshold_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area per model from a curve of at most 1,000 points (two passes, no sort)."""
-    curve = M.binned_curve(scored_rows(spark, data_dir), MODEL, max_points=1000)
+    """ROC area per model from a curve coarsened to at most 1,000 equal-mass points."""
+    curve = M.coarse_curve(M.score_curve(scored_rows(spark, data_dir), MODEL), MODEL, 1000)
     return M.areas(curve, MODEL).select("model_name", "roc_auc")
 
 
 def approx_f_measure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 at up to 1,000 thresholds per model; the model's top score is always one of them."""
-    curve = M.binned_curve(scored_rows(spark, data_dir), MODEL, max_points=1000)
+    curve = M.coarse_curve(M.score_curve(scored_rows(spark, data_dir), MODEL), MODEL, 1000)
     return M.f_measure_curve(curve, MODEL)
 
 

@@ -104,3 +104,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used for small aggregated tables that several later steps read, so that the large
+    input they come from is scanned once.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

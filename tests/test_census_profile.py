@@ -93,3 +93,26 @@ def test_rounding_halves_up(spark):
     df = spark.createDataFrame([(1, 8), (29, 200), (57, 200), (23, 40), (1, 200)], "k long, n long")
     got = [r[0] for r in df.select(round_rate_half_up(F.col("k"), F.col("n"))).collect()]
     assert got == [0.13, 0.15, 0.29, 0.58, 0.01]
+
+
+def test_exact_quantiles_bucketed_match_single_window(spark):
+    import random
+
+    from tallyml.operators.running import exact_quantiles
+
+    rnd = random.Random(11)
+    # one hot group with many distinct values and ties, one tiny group, one single value
+    rows = [("hot", float(rnd.randint(0, 3000))) for _ in range(6000)]
+    rows += [("tiny", 1.0), ("tiny", 2.0), ("tiny", 3.0), ("tiny", 4.0), ("one", 7.0), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs, names = [0.25, 0.5, 0.75], ["q25", "q50", "q75"]
+    split = {r.g: r for r in exact_quantiles(df, "g", "v", probs, names, num_buckets=32).collect()}
+    whole = {r.g: r for r in exact_quantiles(df, "g", "v", probs, names, num_buckets=1).collect()}
+    assert split == whole
+    assert (split["tiny"].q25, split["tiny"].q50, split["tiny"].q75) == (1.75, 2.5, 3.25)
+    assert split["one"].q50 == 7.0 and split["one"].n_values == 1
+    hot = sorted(v for g, v in rows if g == "hot")
+    for p, name in zip(probs, names):
+        pos = p * (len(hot) - 1)
+        lo, hi = int(pos // 1), int(-(-pos // 1))
+        assert getattr(split["hot"], name) == hot[lo] + (pos - lo) * (hot[hi] - hot[lo])
