@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyml.operators.models import estimator
 
@@ -63,3 +65,73 @@ def cross_validate(
     means = [float(m) for m in model.avgMetrics]
     best = max(range(len(means)), key=lambda i: (means[i], -i))
     return SearchResult(points, means, best, model.bestModel)
+
+
+def _prefix_margins(model, df: DataFrame, rounds: Sequence[int]) -> DataFrame:
+    """Add ``__margin_<k>``: the boosted margin of the first k trees, for each k in ``rounds``."""
+    trees, weights = model.trees, model.treeWeights
+    out = df
+    for i, tree in enumerate(trees[: max(rounds)]):
+        tree = tree.copy()
+        tree.setFeaturesCol(model.getFeaturesCol())
+        tree.setPredictionCol(f"__tree_{i}")
+        out = tree.transform(out)
+    for k in rounds:
+        margin = F.lit(0.0)
+        for i in range(k):
+            margin = margin + F.lit(float(weights[i])) * F.col(f"__tree_{i}")
+        out = out.withColumn(f"__margin_{k}", margin)
+    return out.drop(*[f"__tree_{i}" for i in range(max(rounds))])
+
+
+def cross_validate_boosted(
+    train: DataFrame,
+    grid: Mapping[str, Sequence],
+    fold_col: str = "fold",
+    num_folds: int = 2,
+    parallelism: int = 4,
+    label: str = "label",
+    features: str = "features",
+    **fixed,
+) -> SearchResult:
+    """The same search as :func:`cross_validate` for gradient-boosted trees, with shared rounds.
+
+    Without subsampling and with all features tried at every split, boosting is
+    deterministic: a model of k rounds is exactly the first k trees of a longer model on
+    the same rows.  So per depth and fold only the longest model is fitted, and every
+    shorter round count in the grid is scored from its first trees.  The fits of all depths
+    and folds run concurrently.
+    """
+    settings = {**fixed}
+    if settings.get("subsamplingRate", 1.0) != 1.0 or settings.get(
+            "featureSubsetStrategy", "all") != "all":
+        raise ValueError("shared rounds need subsamplingRate=1 and featureSubsetStrategy='all'")
+    points = grid_points(grid)
+    rounds = sorted({p["maxIter"] for p in points})
+    shapes = [{k: v for k, v in p.items() if k != "maxIter"} for p in points]
+    distinct_shapes = [dict(t) for t in dict.fromkeys(tuple(sorted(s.items())) for s in shapes)]
+
+    def run(task):
+        shape, fold = task
+        est = estimator("gbt", label, features, **{**settings, **shape, "maxIter": max(rounds)})
+        model = est.fit(train.where(F.col(fold_col) != fold))
+        held = _prefix_margins(model, train.where(F.col(fold_col) == fold), rounds)
+        scores = {}
+        for k in rounds:
+            evaluator = BinaryClassificationEvaluator(
+                labelCol=label, rawPredictionCol=f"__margin_{k}", metricName="areaUnderROC",
+                numBins=0)
+            scores[k] = evaluator.evaluate(held)
+        return task, scores
+
+    tasks = [(shape, fold) for shape in distinct_shapes for fold in range(num_folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, tasks))
+    means = []
+    for p in points:
+        shape = {k: v for k, v in p.items() if k != "maxIter"}
+        per_fold = [scores[p["maxIter"]] for (s, _), scores in results if s == shape]
+        means.append(float(sum(per_fold) / len(per_fold)))
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
+    best_model = estimator("gbt", label, features, **{**settings, **points[best]}).fit(train)
+    return SearchResult(points, means, best, best_model)

@@ -33,6 +33,7 @@ from tallyml.sources.tables import (
     TARGET_COLUMN,
     read_table,
     shared_dir,
+    spread,
 )
 
 SEED = 100
@@ -68,7 +69,9 @@ class IncomeStudy:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return model_rows(persons(self.spark, self.data_dir), self.seed)
+        """Complete, labelled rows with their side and fold, held until both sides are encoded."""
+        rows = model_rows(spread(persons(self.spark, self.data_dir)), self.seed)
+        return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def encoder(self) -> FeatureEncoder:
@@ -80,12 +83,21 @@ class IncomeStudy:
         return self.encoder.transform(part).select("record_id", "label", "fold", "features")
 
     @cached_property
+    def _sides(self) -> tuple[DataFrame, DataFrame]:
+        train = self._encoded("train").persist(StorageLevel.MEMORY_AND_DISK)
+        test = self._encoded("test").persist(StorageLevel.MEMORY_AND_DISK)
+        train.count()
+        test.count()
+        self.rows.unpersist()
+        return train, test
+
+    @property
     def train(self) -> DataFrame:
-        return self._encoded("train").persist(StorageLevel.MEMORY_AND_DISK)
+        return self._sides[0]
 
-    @cached_property
+    @property
     def test(self) -> DataFrame:
-        return self._encoded("test").persist(StorageLevel.MEMORY_AND_DISK)
+        return self._sides[1]
 
     @cached_property
     def prior(self) -> float:
@@ -127,8 +139,8 @@ class IncomeStudy:
 
     @cached_property
     def gbt_search(self) -> tuning.SearchResult:
-        result = tuning.cross_validate(self.train, "gbt", tuning.GBT_GRID,
-                                       parallelism=self.cv_parallelism)
+        result = tuning.cross_validate_boosted(self.train, tuning.GBT_GRID,
+                                               parallelism=self.cv_parallelism)
         self._keep(result.best_model, "gbt_tuned")
         return result
 
@@ -173,7 +185,7 @@ def study(spark: SparkSession, data_dir: str) -> IncomeStudy:
 
 
 def _all_kept_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.with_label(fe.complete_rows(persons(spark, data_dir), MODEL_INPUTS))
+    return fe.with_label(fe.complete_rows(spread(persons(spark, data_dir)), MODEL_INPUTS))
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give ``df`` at least ``min_partitions`` partitions (default: the session's parallelism).
+
+    A small input file with one row group is read by a single task; iterative work on it
+    (model fitting) would then use one core.  Inputs that already have enough partitions,
+    as large tables do, are returned unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -152,3 +152,39 @@ def test_single_category_logistic_rates(spark, sf_mid):
             assert abs(r.fitted_probability - r.observed_rate) <= 1e-4
         else:
             assert abs(r.fitted_probability - r.observed_rate) <= 1e-3 * r.observed_rate
+
+
+def test_shared_round_search_equals_cross_validator(spark, sf_small):
+    from tallyml.operators import tuning
+
+    train = im.study(spark, sf_small).train
+    grid = {"maxDepth": [2, 3], "maxIter": [3, 6]}
+    shared = tuning.cross_validate_boosted(train, grid)
+    plain = tuning.cross_validate(train, "gbt", grid)
+    assert shared.points == plain.points
+    assert shared.mean_roc_auc == pytest.approx(plain.mean_roc_auc, abs=1e-12)
+    assert shared.best_index == plain.best_index
+
+
+def test_tuning_tables(spark, sf_small):
+    lr = im.tune_logistic(spark, sf_small).orderBy("point_id").collect()
+    assert len(lr) == 18 and sum(r.is_best for r in lr) == 1
+    best = max(lr, key=lambda r: (r.mean_roc_auc, -r.point_id))
+    assert best.is_best
+    assert (lr[0].reg_param, lr[0].elastic_net_param, lr[0].max_iter) == (0.01, 0.0, 2)
+    assert (lr[1].reg_param, lr[1].elastic_net_param, lr[1].max_iter) == (0.01, 0.0, 5)
+    coefs = im.logistic_coefficients(spark, sf_small).collect()
+    slots = im.study(spark, sf_small).encoder.slot_names
+    assert len(coefs) == len(slots) + 1
+    assert [r.coef for r in coefs] == sorted((r.coef for r in coefs), reverse=True)
+    gbt = im.tune_gbt(spark, sf_small).orderBy("point_id").collect()
+    assert [(r.max_depth, r.max_iter) for r in gbt] == [(2, 50), (2, 100), (5, 50), (5, 100)]
+    assert sum(r.is_best for r in gbt) == 1
+    imp = im.gbt_feature_importance(spark, sf_small).collect()
+    assert sum(r.feature_importance for r in imp) == pytest.approx(1.0, abs=1e-9)
+    report = {r.model: r for r in im.holdout_model_report(spark, sf_small).collect()}
+    n_test = im.study(spark, sf_small).test.count()
+    assert set(report) == {"logistic", "gbt", "logistic_tuned", "gbt_tuned", "forest"}
+    for r in report.values():
+        assert r.tp + r.fp + r.fn + r.tn == n_test
+        assert r.accuracy == pytest.approx((r.tp + r.tn) / n_test)
