@@ -78,17 +78,16 @@ def replace_external_table(
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for written tables, checkpoints and models that every executor can reach.
 
-    The folder is the session's ``spark.checkpoint.dir``.  Only when the session names none
-    (a local or test session) is a fresh private folder created and set as the session's
-    checkpoint folder.
+    The folder is the session's ``spark.checkpoint.dir`` (or the checkpoint folder set on its
+    context).  Only when the session names none (a local or test session) is a fresh private
+    folder created and set as the context's checkpoint folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="tallyml-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyml-"))
+        base = spark.sparkContext.getCheckpointDir()
     return "/".join([base.rstrip("/"), *parts]) if parts else base
 
 
