@@ -107,6 +107,32 @@ class FeatureEncoder:
             names += [f"{c}{VECTOR_SUFFIX}_{v}" for v in self.labels[c][:-1]]
         return names + list(self.numeric)
 
+    def sparse_entries(self, df: DataFrame) -> DataFrame:
+        """Add ``slots`` and ``values``: the non-zero entries of each row's feature vector.
+
+        Computed from the category codes with column expressions, without building the
+        vector: category c of a column whose block starts at offset o sets slot o + c
+        (when c is not the last code), numeric column j sets slot base + j when non-zero.
+        """
+        indexed = self.indexer.transform(df)
+        entries = []
+        offset = 0
+        for c in self.categorical:
+            width = len(self.labels[c]) - 1
+            code = F.col(f"{c}{INDEX_SUFFIX}")
+            entries.append(F.when(code < width, F.struct(
+                (F.lit(offset) + code.cast("int")).alias("slot"), F.lit(1.0).alias("value"))))
+            offset += width
+        for j, c in enumerate(self.numeric):
+            x = F.col(c).cast("double")
+            entries.append(F.when(x != 0, F.struct(
+                F.lit(offset + j).alias("slot"), x.alias("value"))))
+        present = F.filter(F.array(*entries), lambda e: e.isNotNull())
+        out = indexed.withColumn("__entries", present)
+        out = out.withColumn("slots", F.transform("__entries", lambda e: e["slot"]))
+        out = out.withColumn("values", F.transform("__entries", lambda e: e["value"]))
+        return out.drop("__entries", *[f"{c}{INDEX_SUFFIX}" for c in self.categorical])
+
     def transform(self, df: DataFrame) -> DataFrame:
         indexed = _declare_slots(self.indexer.transform(df), self.categorical, self.labels)
         encoded = self.assembler.transform(self.one_hot.transform(indexed))

@@ -48,8 +48,8 @@ def persons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_rows(df: DataFrame, seed: int = SEED) -> DataFrame:
-    """Complete rows with ``label``, ``split`` and ``fold`` columns."""
-    rows = fe.with_label(fe.complete_rows(df, MODEL_INPUTS))
+    """Complete rows of the model inputs with ``label``, ``split`` and ``fold`` columns."""
+    rows = fe.with_label(fe.complete_rows(df.select("record_id", *MODEL_INPUTS), MODEL_INPUTS))
     return rows.withColumn("split", fe.split_side("record_id", seed, TRAIN_FRACTION)).withColumn(
         "fold", fe.fold_of("record_id", seed, NUM_FOLDS))
 
@@ -185,7 +185,8 @@ def study(spark: SparkSession, data_dir: str) -> IncomeStudy:
 
 
 def _all_kept_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.with_label(fe.complete_rows(spread(persons(spark, data_dir)), MODEL_INPUTS))
+    inputs = persons(spark, data_dir).select("record_id", *MODEL_INPUTS)
+    return fe.with_label(fe.complete_rows(spread(inputs), MODEL_INPUTS))
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +203,7 @@ def income_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     kept = _all_kept_rows(spark, data_dir)
     encoder = fe.fit_encoder(kept, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS)
-    encoded = encoder.transform(kept)
-    slots, values = fe.sparse_entries()
-    return encoded.select("record_id", "label", slots.alias("slots"), values.alias("values"))
+    return encoder.sparse_entries(kept).select("record_id", "label", "slots", "values")
 
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,3 +188,15 @@ def test_tuning_tables(spark, sf_small):
     for r in report.values():
         assert r.tp + r.fp + r.fn + r.tn == n_test
         assert r.accuracy == pytest.approx((r.tp + r.tn) / n_test)
+
+
+def test_sparse_entries_equal_vector_entries(spark, sf_small):
+    kept = im._all_kept_rows(spark, sf_small)
+    enc = fe.fit_encoder(kept, im.CATEGORICAL_COLUMNS, im.NUMERIC_COLUMNS)
+    # an unseen value must set no slot on either path
+    probe = kept.withColumn("sex", F.when(F.col("record_id") % 7 == 0, F.lit("unseen")).otherwise(F.col("sex")))
+    direct = enc.sparse_entries(probe).select("record_id", "slots", "values")
+    slots, values = fe.sparse_entries()
+    via_vector = enc.transform(probe).select("record_id", slots.alias("slots"), values.alias("values"))
+    assert direct.exceptAll(via_vector).count() == 0
+    assert via_vector.exceptAll(direct).count() == 0
