@@ -202,13 +202,15 @@ def approx_quartiles(
 def approx_distinct_counts(
     df: DataFrame, columns: Sequence[str], rsd: float = 0.01
 ) -> DataFrame:
-    """Approximate distinct non-null stored values per column (HyperLogLog++), one pass."""
-    one = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in columns])
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("distinct_values"))
-        for c in columns
-    ])
-    return one.select(F.inline(rows))
+    """Approximate distinct non-null stored values per column (HyperLogLog++), one pass.
+
+    Values are expanded to (column, value) pairs so that each column gets one sketch per
+    task; one aggregation buffer holding every column's sketch is far slower to update.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in columns])
+    return df.select(F.inline(pairs)).groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("long").alias("distinct_values"))
 
 
 def null_and_unknown_counts(
