@@ -285,3 +285,58 @@ def predict_above(score: Column, threshold: Column, inclusive: bool = False) ->
     """1.0 where the score exceeds the threshold (or reaches it when ``inclusive``), else 0.0."""
     test = score >= threshold if inclusive else score > threshold
     return F.when(test, F.lit(1.0)).otherwise(F.lit(0.0))
+
+
+POLICIES = ("half", "prior", "best_f1")
+
+
+def decision_thresholds(
+    scored: DataFrame,
+    policy: str | float,
+    group_cols: Sequence[str] = (),
+    label: str = "label",
+    score: str = "score",
+) -> DataFrame:
+    """Per group, the decision threshold of a policy and whether it is inclusive.
+
+    ``"half"`` is 0.5 and ``"prior"`` the group's mean label, both deciding 1 when the score
+    is strictly above; ``"best_f1"`` is the score of highest F1 (ties to the higher score),
+    deciding 1 at or above it; a number is a fixed threshold, strictly above.
+    """
+    keys = list(group_cols)
+    counts = score_counts(scored, keys, label, score)
+    k = _keys(keys)
+    if policy == "best_f1":
+        best = best_f1(curve_from_counts(counts, keys), keys)
+        return best.select(*keys, "threshold", F.lit(True).alias("inclusive"))
+    if policy == "prior":
+        rate = counts.groupBy(*k).agg(
+            (F.sum("p").cast("double") / (F.sum("p") + F.sum("n")).cast("double")).alias("threshold"))
+        return _finish(rate.withColumn("inclusive", F.lit(False)), keys)
+    value = 0.5 if policy == "half" else float(policy)
+    groups = counts.select(*k).distinct()
+    return _finish(groups.select(*k, F.lit(value).alias("threshold"),
+                                 F.lit(False).alias("inclusive")), keys)
+
+
+def apply_threshold_policy(
+    scored: DataFrame,
+    policy: str | float,
+    group_cols: Sequence[str] = (),
+    label: str = "label",
+    score: str = "score",
+) -> DataFrame:
+    """Add ``threshold`` and a 0/1 ``decision`` to every scored row under ``policy``.
+
+    The thresholds (one row per group) are broadcast under a checked size, so the scored
+    rows are not shuffled.
+    """
+    thresholds = decision_thresholds(scored, policy, group_cols, label, score)
+    df, keys = _groups(scored, group_cols)
+    if not group_cols:
+        thresholds = thresholds.withColumn(_ALL, F.lit(0))
+    joined = _join_keys(df, thresholds, keys)
+    yes = F.when(F.col("inclusive"), F.col(score) >= F.col("threshold")).otherwise(
+        F.col(score) > F.col("threshold"))
+    out = joined.withColumn("decision", F.when(yes, F.lit(1.0)).otherwise(F.lit(0.0))).drop("inclusive")
+    return _finish(out, group_cols)

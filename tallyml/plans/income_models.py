@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
-from functools import cached_property
+from functools import wraps
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +54,26 @@ def model_rows(df: DataFrame, seed: int = SEED) -> DataFrame:
         "fold", fe.fold_of("record_id", seed, NUM_FOLDS))
 
 
+def _once(method):
+    """Compute a study attribute on first use, under the study's lock, and keep it."""
+    name = f"_{method.__name__}_value"
+
+    @wraps(method)
+    def getter(self):
+        with self._lock:
+            if not hasattr(self, name):
+                setattr(self, name, method(self))
+            return getattr(self, name)
+
+    return property(getter)
+
+
 class IncomeStudy:
-    """Lazily fitted pieces of the modelling job for one persons table."""
+    """Lazily fitted pieces of the modelling job for one persons table.
+
+    Every piece is computed once, under a lock, so jobs that run concurrently in one
+    session share the fits instead of repeating them.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, seed: int = SEED,
                  cv_parallelism: int = 4):
@@ -67,13 +85,13 @@ class IncomeStudy:
 
     # ----------------------------------------------------------------- rows and encoding
 
-    @cached_property
+    @_once
     def rows(self) -> DataFrame:
         """Complete, labelled rows with their side and fold, held until both sides are encoded."""
         rows = model_rows(spread(persons(self.spark, self.data_dir)), self.seed)
         return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
-    @cached_property
+    @_once
     def encoder(self) -> FeatureEncoder:
         train_rows = self.rows.where(F.col("split") == "train")
         return fe.fit_encoder(train_rows, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS)
@@ -82,7 +100,7 @@ class IncomeStudy:
         part = self.rows.where(F.col("split") == side)
         return self.encoder.transform(part).select("record_id", "label", "fold", "features")
 
-    @cached_property
+    @_once
     def _sides(self) -> tuple[DataFrame, DataFrame]:
         train = self._encoded("train").persist(StorageLevel.MEMORY_AND_DISK)
         test = self._encoded("test").persist(StorageLevel.MEMORY_AND_DISK)
@@ -99,7 +117,7 @@ class IncomeStudy:
     def test(self) -> DataFrame:
         return self._sides[1]
 
-    @cached_property
+    @_once
     def prior(self) -> float:
         """Mean training label: the decision threshold of the logistic models and the forest."""
         return float(self.train.agg(F.avg("label")).first()[0])
@@ -110,7 +128,7 @@ class IncomeStudy:
         path = shared_dir(self.spark, "models", _fingerprint(self.data_dir), name)
         model.write().overwrite().save(path)
 
-    @cached_property
+    @_once
     def logistic(self):
         model = models.train(self.train, "logistic", threshold=self.prior)
         self._keep(model, "logistic")
@@ -118,26 +136,26 @@ class IncomeStudy:
         self._keep(self.encoder.one_hot, "encoder_one_hot")
         return model
 
-    @cached_property
+    @_once
     def gbt(self):
         model = models.train(self.train, "gbt")
         self._keep(model, "gbt")
         return model
 
-    @cached_property
+    @_once
     def forest(self):
         model = models.train(self.train, "forest")
         self._keep(model, "forest")
         return model
 
-    @cached_property
+    @_once
     def logistic_search(self) -> tuning.SearchResult:
         result = tuning.cross_validate(self.train, "logistic", tuning.LOGISTIC_GRID,
                                        parallelism=self.cv_parallelism, threshold=self.prior)
         self._keep(result.best_model, "logistic_tuned")
         return result
 
-    @cached_property
+    @_once
     def gbt_search(self) -> tuning.SearchResult:
         result = tuning.cross_validate_boosted(self.train, tuning.GBT_GRID,
                                                parallelism=self.cv_parallelism)
@@ -168,13 +186,13 @@ def _fingerprint(data_dir: str) -> str:
     return f"{os.path.basename(os.path.normpath(data_dir))}-{digest}"
 
 
-_STUDIES: dict[tuple[int, str], IncomeStudy] = {}
+_STUDIES: dict[tuple[str, int, str], IncomeStudy] = {}
 _STUDIES_LOCK = threading.Lock()
 
 
 def study(spark: SparkSession, data_dir: str) -> IncomeStudy:
-    """The shared :class:`IncomeStudy` for this session and data folder."""
-    key = (id(spark), os.path.abspath(data_dir))
+    """The shared :class:`IncomeStudy` for this application, session and data folder."""
+    key = (spark.sparkContext.applicationId, id(spark), os.path.abspath(data_dir))
     with _STUDIES_LOCK:
         if key not in _STUDIES:
             _STUDIES[key] = IncomeStudy(spark, data_dir)

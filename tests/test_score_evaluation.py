@@ -111,3 +111,25 @@ def test_approx_f_curve_properties(spark, sf_mid):
         assert all(0 <= r.f_measure <= 1 for r in mine)
         got = max(r.f_measure for r in mine)
         assert abs(got - best[model]) <= 0.01 * best[model]
+
+
+def test_threshold_policies_on_golden(golden):
+    half = M.apply_threshold_policy(golden, "half", ["model_name"]).collect()
+    assert all(r.decision == (1.0 if r.score > 0.5 else 0.0) for r in half)
+    prior = M.apply_threshold_policy(golden, "prior", ["model_name"]).collect()
+    assert {r.threshold for r in prior} == {0.4}
+    assert all(r.decision == (1.0 if r.score > 0.4 else 0.0) for r in prior)
+    best = M.apply_threshold_policy(golden, "best_f1").collect()
+    # F1 at 0.3 is 2*4/(4+3+4) = 0.727, above 0.667 at 0.8 and at 0.6
+    assert {r.threshold for r in best} == {0.3}
+    assert sum(r.decision for r in best) == 7
+    fixed = M.apply_threshold_policy(golden, 0.65).collect()
+    assert sum(r.decision for r in fixed) == 3
+
+
+def test_best_f1_ties_go_to_the_higher_threshold(spark):
+    # F1 is 2/3 at 0.9 (tp 1, fp 0) and again at 0.6 (tp 2, fp 2)
+    rows = [(1.0, 0.9), (0.0, 0.8), (0.0, 0.7), (1.0, 0.6)]
+    df = spark.createDataFrame(rows, "label double, score double")
+    best = M.best_f1(M.score_curve(df)).collect()[0]
+    assert best.threshold == 0.9 and best.f_measure == pytest.approx(2 / 3)
