@@ -67,7 +67,7 @@ def cross_validate(
     return SearchResult(points, means, best, model.bestModel)
 
 
-def _prefix_margins(model, df: DataFrame, rounds: Sequence[int]) -> DataFrame:
+def prefix_margins(model, df: DataFrame, rounds: Sequence[int]) -> DataFrame:
     """Add ``__margin_<k>``: the boosted margin of the first k trees, for each k in ``rounds``."""
     trees, weights = model.trees, model.treeWeights
     out = df
@@ -115,7 +115,7 @@ def cross_validate_boosted(
         shape, fold = task
         est = estimator("gbt", label, features, **{**settings, **shape, "maxIter": max(rounds)})
         model = est.fit(train.where(F.col(fold_col) != fold))
-        held = _prefix_margins(model, train.where(F.col(fold_col) == fold), rounds)
+        held = prefix_margins(model, train.where(F.col(fold_col) == fold), rounds)
         scores = {}
         for k in rounds:
             evaluator = BinaryClassificationEvaluator(

@@ -373,6 +373,25 @@ def holdout_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(scored, ["model"], score="probability")
 
 
+def gbt_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout ROC and PR area of the gradient-boosted model after each boosting round.
+
+    The margin after k rounds is the weighted sum of the model's first k trees, so one
+    fitted model gives the whole curve; it shows how many rounds the data supports.
+    """
+    s = study(spark, data_dir)
+    model = s.gbt
+    rounds = list(range(1, len(model.trees) + 1))
+    margins = tuning.prefix_margins(model, s.test.select("label", "features"), rounds)
+    per_round = margins.select("label", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("round"), F.col(f"__margin_{k}").alias("score")) for k in rounds
+    ])))
+    curve = M.score_curve(per_round, ["round"])
+    return M.areas(curve, ["round"]).select(
+        "round", F.col("roc_auc").alias("test_roc_auc"), F.col("pr_auc").alias("test_pr_auc")
+    ).orderBy("round")
+
+
 def single_category_logistic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on occupation alone reproduces each occupation's label rate."""
     df = fe.with_label(persons(spark, data_dir).where(F.col("occupation").isNotNull()))

@@ -200,3 +200,10 @@ def test_sparse_entries_equal_vector_entries(spark, sf_small):
     via_vector = enc.transform(probe).select("record_id", slots.alias("slots"), values.alias("values"))
     assert direct.exceptAll(via_vector).count() == 0
     assert via_vector.exceptAll(direct).count() == 0
+
+
+def test_gbt_round_curve_ends_at_the_fitted_model(spark, sf_mid, mid_study):
+    curve = im.gbt_round_curve(spark, sf_mid).collect()
+    assert [r.round for r in curve] == list(range(1, 11))
+    final = _exact_auc(im.gbt_fit_predict(spark, sf_mid))
+    assert curve[-1].test_roc_auc == pytest.approx(final, abs=1e-12)
