@@ -200,28 +200,6 @@ def coarse_curve(curve: DataFrame, group_cols: Sequence[str] = (), max_points: i
 # --------------------------------------------------------------------------- hard labels
 
 
-def confusion(
-    df: DataFrame,
-    group_cols: Sequence[str] = (),
-    label: str = "label",
-    prediction: str = "prediction",
-) -> DataFrame:
-    """tp, fp, fn, tn per group in one aggregate; groups with no rows of a kind get 0."""
-    df, keys = _groups(df, group_cols)
-    y, yhat = F.col(label), F.col(prediction)
-
-    def count(cond: Column) -> Column:
-        return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
-
-    out = df.groupBy(*keys).agg(
-        count((y == 1) & (yhat == 1)).alias("tp"),
-        count((y == 0) & (yhat == 1)).alias("fp"),
-        count((y == 1) & (yhat == 0)).alias("fn"),
-        count((y == 0) & (yhat == 0)).alias("tn"),
-    )
-    return _finish(out, group_cols)
-
-
 def confusion_from_counts(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """tp, fp, fn, tn per group from :func:`score_counts` taken with a prediction column."""
     keys = _keys(group_cols)

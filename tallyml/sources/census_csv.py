@@ -29,7 +29,6 @@ PLAIN_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 SEPARATOR = ","
 REJECT_FIELD_COUNT = "field_count"
 REJECT_BAD_NUMBER = "bad_number"
-NUMERIC_FIELDS = tuple(name for name, kind in CENSUS_FIELDS if kind == "double")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-PERSON_COLUMNS = (
-    "record_id", "age", "workclass", "fnlwgt", "education", "education_num",
-    "marital_status", "occupation", "relationship", "race", "sex", "capital_gain",
-    "capital_loss", "hours_per_week", "native_country", "income", "area_code",
-    "interview_date", "received_at",
-)
-
 # The fifteen census fields in their declared order (the layout of an upload line).
 CENSUS_FIELDS = (
     ("age", "double"),
@@ -96,15 +88,6 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return shared_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that the path can be used with ``os`` calls."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 

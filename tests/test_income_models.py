@@ -55,6 +55,7 @@ def test_vocabulary_ties_and_unseen_values(spark):
     assert vocab == {"c": 0, "a": 1, "b": 2}
     enc = fe.fit_encoder(df, ["x"], [])
     assert enc.slot_names == ["xclassVec_c", "xclassVec_a"]
+    assert fe.slot_names_from_metadata(enc.transform(df)) == [(0, "xclassVec_c"), (1, "xclassVec_a")]
     probe = spark.createDataFrame([("c",), ("a",), ("b",), ("q",)], "x string")
     slots, _ = fe.sparse_entries()
     got = [r.s for r in enc.transform(probe).select(slots.alias("s")).collect()]
