@@ -406,7 +406,11 @@ def single_category_logistic_rates(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def income_model_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job: holdout metrics of all five models with their tuned settings and top slot."""
+    """The whole job: holdout metrics of all five models with their settings and top slot.
+
+    The top slot is the largest importance for tree models and the largest coefficient
+    times the slot's training standard deviation for logistic models.
+    """
     s = study(spark, data_dir)
     rep = holdout_model_report(spark, data_dir)
     lr_best = s.logistic_search.points[s.logistic_search.best_index]
@@ -418,10 +422,10 @@ def income_model_study(spark: SparkSession, data_dir: str) -> DataFrame:
         return names[max(range(len(arr)), key=lambda i: abs(arr[i]))]
 
     detail = [
-        ("logistic", "maxIter=10", s.prior, top(s.logistic.coefficients.toArray())),
+        ("logistic", "maxIter=10", s.prior, top(explain.standardized_effects(s.logistic, s.train))),
         ("gbt", "maxIter=10, maxDepth=5", 0.5, top(s.gbt.featureImportances.toArray())),
         ("logistic_tuned", ", ".join(f"{k}={v}" for k, v in lr_best.items()), s.prior,
-         top(s.logistic_search.best_model.coefficients.toArray())),
+         top(explain.standardized_effects(s.logistic_search.best_model, s.train))),
         ("gbt_tuned", ", ".join(f"{k}={v}" for k, v in gbt_best.items()), 0.5,
          top(s.gbt_search.best_model.featureImportances.toArray())),
         ("forest", "numTrees=100, maxDepth=2", s.prior, top(s.forest.featureImportances.toArray())),
