@@ -2,7 +2,8 @@
 
 Upload lines land as Parquet files (``file_name``, ``line_no``, ``line``) in a landing
 folder.  Parsing is stateless (a line's row depends only on the line and its position), so
-the stream applies the batch parser to each micro-batch and appends to a Parquet file sink.
+the stream applies the batch parser to each micro-batch and appends to a named external
+Parquet table through the file sink.
 The sink's commit log together with the checkpoint makes every line's row appear exactly
 once, also when the stream is stopped and restarted from the same checkpoint.
 """
@@ -29,27 +30,24 @@ def read_line_stream(
 
 def start_census_ingest(
     lines: DataFrame,
-    output: str,
+    table: str,
+    location: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start appending the typed rows of ``lines`` (a streaming DataFrame) to ``output``.
+    """Start appending the typed rows of ``lines`` (a streaming DataFrame) to ``table``.
 
-    With ``available_now`` the query processes what has landed and stops; otherwise it
-    runs continuously with the given ``processing_time`` trigger.
+    The table is an external Parquet table at ``location``, created on first use.  With
+    ``available_now`` the query processes what has landed and stops; otherwise it runs
+    continuously with the given ``processing_time`` trigger.
     """
     writer = (parse_lines(lines).writeStream.format("parquet")
-              .option("path", output)
+              .option("path", location)
               .option("checkpointLocation", checkpoint)
               .outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    """The committed rows of an ingest sink."""
-    return spark.read.parquet(output)
+    return writer.toTable(table)

@@ -42,19 +42,23 @@ def start_scoring_stream(
     model,
     threshold: float,
     required: list[str],
-    output: str,
+    table: str,
+    location: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start appending scores of ``records`` (a streaming DataFrame) to ``output``."""
+    """Start appending scores of ``records`` (a streaming DataFrame) to ``table``.
+
+    The table is an external Parquet table at ``location``, created on first use.
+    """
     writer = (score_records(records, encoder, model, threshold, required).writeStream
               .format("parquet")
-              .option("path", output)
+              .option("path", location)
               .option("checkpointLocation", checkpoint)
               .outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return writer.toTable(table)
