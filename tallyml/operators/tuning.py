@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyml.operators.models import estimator
 
-# The reference search grids: parameter name -> values, in grid order (last varies fastest).
+# The search grids of the modelling job: parameter -> values, in grid order (last varies fastest).
 LOGISTIC_GRID = {"regParam": [0.01, 0.5, 2.0], "elasticNetParam": [0.0, 0.5, 1.0],
                  "maxIter": [2, 5]}
 GBT_GRID = {"maxDepth": [2, 5], "maxIter": [50, 100]}
