@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyml.operators import explain, features as fe, metrics as M, models, tuning
 from tallyml.operators.features import FeatureEncoder
-from tallyml.plans.score_evaluation import report
+from tallyml.plans.score_evaluation import policy_comparison, report
 from tallyml.sources.tables import (
     CATEGORICAL_COLUMNS,
     NUMERIC_COLUMNS,
@@ -360,8 +360,7 @@ def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.importances(spark, s.gbt_search.best_model, s.encoder.slot_names)
 
 
-def holdout_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five models evaluated on the same test rows, one metrics row per model."""
+def _holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     s = study(spark, data_dir)
     parts = [
         s.scored(model, s.test, threshold).withColumn("model", F.lit(name))
@@ -370,7 +369,22 @@ def holdout_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    return report(scored, ["model"], score="probability")
+    return scored
+
+
+def holdout_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five models evaluated on the same test rows, one metrics row per model."""
+    return report(_holdout_scores(spark, data_dir), ["model"], score="probability")
+
+
+def holdout_threshold_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five holdout models under three decision thresholds: 0.5, training prior, best F1.
+
+    The prior is each model's test-set label rate here (as for any scored table) and the
+    best-F1 threshold is chosen on the test scores, so this compares the policies' reach
+    rather than giving an unbiased estimate for the tuned one.
+    """
+    return policy_comparison(_holdout_scores(spark, data_dir), ["model"], score="probability")
 
 
 def gbt_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:

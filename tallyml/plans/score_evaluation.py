@@ -142,18 +142,22 @@ def prior_threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def threshold_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and class-1 metrics under three thresholds: 0.5, the label rate, best F1.
+def policy_comparison(scored: DataFrame, group_cols=("model_name",), label: str = "label",
+                      score: str = "score") -> DataFrame:
+    """Counts and class-1 metrics per group under three thresholds: 0.5, prior, best F1.
 
+    'half' and 'prior' (the group's mean label) decide 1 when the score is strictly above;
+    'best_f1' (the score of highest F1, ties to the higher score) decides 1 at or above.
     All three are evaluated on the per-score counts, so the scored rows are read once.
     """
-    counts = M.score_counts(scored_rows(spark, data_dir), MODEL)
-    curve = M.curve_from_counts(counts, MODEL)
-    best = M.best_f1(curve, MODEL).select("model_name", F.col("threshold").alias("t_best"))
-    totals = counts.groupBy("model_name").agg(
+    keys = list(group_cols)
+    counts = M.score_counts(scored, keys, label, score)
+    curve = M.curve_from_counts(counts, keys)
+    best = M.best_f1(curve, keys).select(*keys, F.col("threshold").alias("t_best"))
+    totals = counts.groupBy(*keys).agg(
         (F.sum("p").cast("double") / (F.sum("p") + F.sum("n")).cast("double")).alias("t_prior"))
-    policies = broadcast_if_small(totals.join(best, "model_name"))
-    joined = counts.join(policies, "model_name")
+    policies = broadcast_if_small(totals.join(best, keys))
+    joined = counts.join(policies, keys)
     s, p, n = F.col("threshold"), F.col("p"), F.col("n")
     decisions = {
         "half": (F.lit(0.5), s > F.lit(0.5)),
@@ -166,7 +170,7 @@ def threshold_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame
         for cell, value in (("tp", F.when(yes, p)), ("fp", F.when(yes, n)),
                             ("fn", F.when(~yes, p)), ("tn", F.when(~yes, n))):
             aggs.append(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(f"{name}__{cell}"))
-    wide = joined.groupBy("model_name").agg(*aggs)
+    wide = joined.groupBy(*keys).agg(*aggs)
     structs = []
     for name in decisions:
         tp, fp, fn, tn = (F.col(f"{name}__{c}") for c in ("tp", "fp", "fn", "tn"))
@@ -179,7 +183,12 @@ def threshold_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame
             M.safe_div(tp, tp + fn).alias("recall"),
             M.safe_div(2 * tp, 2 * tp + fp + fn).alias("f1"),
         ))
-    return wide.select("model_name", F.inline(F.array(*structs)))
+    return wide.select(*keys, F.inline(F.array(*structs)))
+
+
+def threshold_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and class-1 metrics under three thresholds: 0.5, the label rate, best F1."""
+    return policy_comparison(scored_rows(spark, data_dir))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
