@@ -16,11 +16,17 @@ they are kept for later scoring.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import threading
 from functools import wraps
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +40,7 @@ from tallyml.sources.tables import (
     read_table,
     shared_dir,
     spread,
+    table_path,
 )
 
 SEED = 100
@@ -124,43 +131,67 @@ class IncomeStudy:
 
     # ----------------------------------------------------------------- models
 
-    def _keep(self, model, name: str) -> None:
-        path = shared_dir(self.spark, "models", _fingerprint(self.data_dir), name)
-        model.write().overwrite().save(path)
+    @property
+    def model_dir(self) -> str:
+        return shared_dir(self.spark, "models", _fingerprint(self.data_dir, self.seed))
+
+    def _kept(self, name: str, kind, fit):
+        """The model kept under ``name`` for this data, or a new fit that is then kept.
+
+        Models are written below the shared folder under a fingerprint of the input files,
+        so a later job (also in another process) scores with the same fitted model instead
+        of fitting again.
+        """
+        path = f"{self.model_dir}/{name}"
+        try:
+            return kind.load(path)
+        except Exception:
+            model = fit()
+            model.write().overwrite().save(path)
+            return model
+
+    def _kept_search(self, name: str, kind, search) -> tuning.SearchResult:
+        """A kept search: its table of grid points and means beside the refitted best model."""
+        table_path = f"{self.model_dir}/{name}_search"
+        try:
+            row = self.spark.read.parquet(table_path).first()
+            best_model = kind.load(f"{self.model_dir}/{name}")
+            return tuning.SearchResult(json.loads(row.points), list(row.means), row.best,
+                                       best_model)
+        except Exception:
+            result = search()
+            result.best_model.write().overwrite().save(f"{self.model_dir}/{name}")
+            self.spark.createDataFrame(
+                [(json.dumps(result.points), result.mean_roc_auc, result.best_index)],
+                "points string, means array<double>, best int",
+            ).write.mode("overwrite").parquet(table_path)
+            return result
 
     @_once
     def logistic(self):
-        model = models.train(self.train, "logistic", threshold=self.prior)
-        self._keep(model, "logistic")
-        self._keep(self.encoder.indexer, "encoder_indexer")
-        self._keep(self.encoder.one_hot, "encoder_one_hot")
-        return model
+        return self._kept("logistic", LogisticRegressionModel,
+                          lambda: models.train(self.train, "logistic", threshold=self.prior))
 
     @_once
     def gbt(self):
-        model = models.train(self.train, "gbt")
-        self._keep(model, "gbt")
-        return model
+        return self._kept("gbt", GBTClassificationModel, lambda: models.train(self.train, "gbt"))
 
     @_once
     def forest(self):
-        model = models.train(self.train, "forest")
-        self._keep(model, "forest")
-        return model
+        return self._kept("forest", RandomForestClassificationModel,
+                          lambda: models.train(self.train, "forest"))
 
     @_once
     def logistic_search(self) -> tuning.SearchResult:
-        result = tuning.cross_validate(self.train, "logistic", tuning.LOGISTIC_GRID,
-                                       parallelism=self.cv_parallelism, threshold=self.prior)
-        self._keep(result.best_model, "logistic_tuned")
-        return result
+        return self._kept_search("logistic_tuned", LogisticRegressionModel, lambda: (
+            tuning.cross_validate(self.train, "logistic", tuning.LOGISTIC_GRID,
+                                  parallelism=self.cv_parallelism, threshold=self.prior)))
 
     @_once
     def gbt_search(self) -> tuning.SearchResult:
-        result = tuning.cross_validate_boosted(self.train, tuning.GBT_GRID,
-                                               parallelism=self.cv_parallelism)
-        self._keep(result.best_model, "gbt_tuned")
-        return result
+        return self._kept_search("gbt_tuned", GBTClassificationModel, lambda: (
+            tuning.cross_validate_boosted(self.train, tuning.GBT_GRID,
+                                          parallelism=self.cv_parallelism)))
 
     # ----------------------------------------------------------------- scoring
 
@@ -180,9 +211,25 @@ class IncomeStudy:
         }
 
 
-def _fingerprint(data_dir: str) -> str:
-    """A stable folder name for models fitted on one data folder."""
-    digest = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:8]
+# Bump when the encoding or the model settings change, so older kept models are not reused.
+MODEL_FORMAT = "income-models-1"
+
+
+def _fingerprint(data_dir: str, seed: int = SEED) -> str:
+    """A folder name that changes whenever the persons input or the model settings change.
+
+    It covers the data folder, the names, sizes and modification times of the persons
+    files (when they are local files), the seed and the model format.
+    """
+    parts = [MODEL_FORMAT, os.path.abspath(data_dir), str(seed)]
+    source = table_path(data_dir, "persons")
+    if os.path.exists(source):
+        files = [source] if os.path.isfile(source) else sorted(
+            os.path.join(root, f) for root, _, names in os.walk(source) for f in names)
+        for f in files:
+            st = os.stat(f)
+            parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
+    digest = hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
     return f"{os.path.basename(os.path.normpath(data_dir))}-{digest}"
 
 

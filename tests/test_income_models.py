@@ -208,3 +208,17 @@ def test_gbt_round_curve_ends_at_the_fitted_model(spark, sf_mid, mid_study):
     assert [r.round for r in curve] == list(range(1, 11))
     final = _exact_auc(im.gbt_fit_predict(spark, sf_mid))
     assert curve[-1].test_roc_auc == pytest.approx(final, abs=1e-12)
+
+
+def test_fitted_models_are_kept_and_reused(spark, sf_small):
+    first = im.IncomeStudy(spark, sf_small)
+    fitted = first.logistic
+    search = first.logistic_search
+    again = im.IncomeStudy(spark, sf_small)
+    assert again.model_dir == first.model_dir
+    assert again.logistic.coefficients == fitted.coefficients
+    reloaded = again.logistic_search
+    assert reloaded.points == search.points
+    assert reloaded.mean_roc_auc == search.mean_roc_auc
+    assert reloaded.best_index == search.best_index
+    assert reloaded.best_model.coefficients == search.best_model.coefficients
