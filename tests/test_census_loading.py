@@ -11,7 +11,7 @@ from tallyml.plans import census_loading as cl
 from tallyml.sources import census_csv
 from tallyml.sources.tables import CENSUS_FIELDS, replace_external_table
 
-from conftest import assert_same_rows
+from sql_compare import assert_same_rows
 
 
 def test_load_matches_sql(spark, sf_small, odd_dir):

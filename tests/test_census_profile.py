@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyml.plans import census_profile as cp
 
-from conftest import assert_same_rows, duck_rows
+from sql_compare import assert_same_rows, duck_rows
 
 SQL_CASES = [
     (cp.marital_rate_profile, cp.MARITAL_RATE_PROFILE_SQL),

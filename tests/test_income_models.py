@@ -11,7 +11,7 @@ from tallyml.operators import features as fe
 from tallyml.operators import metrics as M
 from tallyml.plans import income_models as im
 
-from conftest import assert_same_rows, duck_rows
+from sql_compare import assert_same_rows, duck_rows
 
 SQL_CASES = [
     (im.category_vocabulary, im.CATEGORY_VOCABULARY_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyml.operators import metrics as M
 from tallyml.plans import score_evaluation as se
 
-from conftest import assert_same_rows, duck_rows
+from sql_compare import assert_same_rows, duck_rows
 
 SQL_CASES = [
     (se.score_roc_auc, se.SCORE_ROC_AUC_SQL),
