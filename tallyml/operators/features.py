@@ -97,7 +97,7 @@ class FeatureEncoder:
     numeric: list[str]
     labels: dict[str, list[str]]
     indexer: StringIndexerModel
-    one_hot: OneHotEncoderModel
+    one_hot: OneHotEncoderModel | None
     assembler: VectorAssembler
 
     @property
@@ -133,11 +133,19 @@ class FeatureEncoder:
         out = out.withColumn("values", F.transform("__entries", lambda e: e["value"]))
         return out.drop("__entries", *[f"{c}{INDEX_SUFFIX}" for c in self.categorical])
 
+    @property
+    def blocks(self) -> list[str]:
+        """Categorical columns that get slots (a column with one value gets none)."""
+        return [c for c in self.categorical if len(self.labels[c]) > 1]
+
     def transform(self, df: DataFrame) -> DataFrame:
-        indexed = _declare_slots(self.indexer.transform(df), self.categorical, self.labels)
-        encoded = self.assembler.transform(self.one_hot.transform(indexed))
+        indexed = _declare_slots(self.indexer.transform(df), self.blocks, self.labels)
+        encoded = indexed
+        if self.one_hot is not None:
+            encoded = self.one_hot.transform(encoded)
+        encoded = self.assembler.transform(encoded)
         helper = [f"{c}{INDEX_SUFFIX}" for c in self.categorical]
-        helper += [f"{c}{VECTOR_SUFFIX}" for c in self.categorical]
+        helper += [f"{c}{VECTOR_SUFFIX}" for c in self.blocks]
         return encoded.drop(*helper)
 
 
@@ -190,15 +198,18 @@ def fit_encoder(
         outputCols=[f"{c}{INDEX_SUFFIX}" for c in categorical],
         handleInvalid="keep",
     )
-    sample = _declare_slots(indexer.transform(df.limit(0)), categorical, ordered)
-    one_hot = OneHotEncoder(
-        inputCols=[f"{c}{INDEX_SUFFIX}" for c in categorical],
-        outputCols=[f"{c}{VECTOR_SUFFIX}" for c in categorical],
-        dropLast=True,
-        handleInvalid="keep",
-    ).fit(sample)
+    blocks = [c for c in categorical if len(ordered[c]) > 1]
+    one_hot = None
+    if blocks:
+        sample = _declare_slots(indexer.transform(df.limit(0)), blocks, ordered)
+        one_hot = OneHotEncoder(
+            inputCols=[f"{c}{INDEX_SUFFIX}" for c in blocks],
+            outputCols=[f"{c}{VECTOR_SUFFIX}" for c in blocks],
+            dropLast=True,
+            handleInvalid="keep",
+        ).fit(sample)
     assembler = VectorAssembler(
-        inputCols=[f"{c}{VECTOR_SUFFIX}" for c in categorical] + numeric,
+        inputCols=[f"{c}{VECTOR_SUFFIX}" for c in blocks] + numeric,
         outputCol=FEATURES,
         handleInvalid="error",
     )

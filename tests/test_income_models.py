@@ -222,3 +222,14 @@ def test_fitted_models_are_kept_and_reused(spark, sf_small):
     assert reloaded.mean_roc_auc == search.mean_roc_auc
     assert reloaded.best_index == search.best_index
     assert reloaded.best_model.coefficients == search.best_model.coefficients
+
+
+def test_single_value_column_gets_no_slots(spark):
+    # made-up rows: column k holds one value only
+    df = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 0.0), ("a", "x", 2.0)],
+                               "c string, k string, v double")
+    enc = fe.fit_encoder(df, ["c", "k"], ["v"])
+    assert enc.slot_names == ["cclassVec_a", "v"]
+    got = [(r.slots, r.values) for r in enc.sparse_entries(df).orderBy("v").collect()]
+    assert got == [([], []), ([0, 1], [1.0, 1.0]), ([0, 1], [1.0, 2.0])]
+    assert fe.slot_names_from_metadata(enc.transform(df)) == [(0, "cclassVec_a"), (1, "v")]
