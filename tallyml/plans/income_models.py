@@ -19,6 +19,7 @@ import hashlib
 import json
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import wraps
 
 from pyspark import StorageLevel
@@ -62,12 +63,18 @@ def model_rows(df: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def _once(method):
-    """Compute a study attribute on first use, under the study's lock, and keep it."""
+    """Compute a study attribute on first use, under its own lock, and keep it.
+
+    Each attribute has its own lock, so independent fits can run at the same time while a
+    second caller of the same attribute waits for the first.
+    """
     name = f"_{method.__name__}_value"
 
     @wraps(method)
     def getter(self):
         with self._lock:
+            lock = self._locks.setdefault(name, threading.RLock())
+        with lock:
             if not hasattr(self, name):
                 setattr(self, name, method(self))
             return getattr(self, name)
@@ -89,6 +96,7 @@ class IncomeStudy:
         self.seed = seed
         self.cv_parallelism = cv_parallelism
         self._lock = threading.RLock()
+        self._locks: dict[str, threading.RLock] = {}
 
     # ----------------------------------------------------------------- rows and encoding
 
@@ -200,8 +208,18 @@ class IncomeStudy:
         return out.withColumn(
             "prediction", M.predict_above(F.col("probability"), F.lit(float(threshold))))
 
+    def fit_all(self) -> None:
+        """Fit the five compared models concurrently (independent Spark jobs)."""
+        pieces = [lambda: self.gbt_search, lambda: self.logistic_search, lambda: self.gbt,
+                  lambda: self.forest, lambda: self.logistic]
+        _ = self.prior  # encodes and holds both sides once, before the fits start
+        with ThreadPoolExecutor(max_workers=len(pieces)) as pool:
+            for future in [pool.submit(piece) for piece in pieces]:
+                future.result()
+
     def holdout(self) -> dict[str, tuple[object, float]]:
         """The five compared models with their decision thresholds."""
+        self.fit_all()
         return {
             "logistic": (self.logistic, self.prior),
             "gbt": (self.gbt, 0.5),
