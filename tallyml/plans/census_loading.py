@@ -1,7 +1,8 @@
 """Loading jobs over ``census_files``: typed census table and quarantine of bad lines.
 
-Both write external Parquet tables below the session's shared folder and return the
-registered table; a rerun replaces the table as a whole, so each line's row exists once.
+Both write a new version of an external Parquet table below the session's shared folder
+and point the table name at it; a rerun replaces the table as a whole, so each line's row
+exists once.
 """
 
 from __future__ import annotations
@@ -21,14 +22,14 @@ def census_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every upload line into the typed 15-column table ``census``, replacing it."""
-    location = shared_dir(spark, "tables", CENSUS_TABLE)
-    return census_csv.load_census_table(census_lines(spark, data_dir), CENSUS_TABLE, location)
+    base = shared_dir(spark, "tables", CENSUS_TABLE)
+    return census_csv.load_census_table(census_lines(spark, data_dir), CENSUS_TABLE, base)
 
 
 def census_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the data lines that do not fit the 15-field schema, with the reason."""
-    location = shared_dir(spark, "tables", REJECTS_TABLE)
-    return census_csv.quarantine_rejects(census_lines(spark, data_dir), REJECTS_TABLE, location)
+    base = shared_dir(spark, "tables", REJECTS_TABLE)
+    return census_csv.quarantine_rejects(census_lines(spark, data_dir), REJECTS_TABLE, base)
 
 
 # ---------------------------------------------------------------------------------------

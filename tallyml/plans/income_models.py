@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
@@ -44,6 +45,7 @@ from tallyml.sources.tables import (
     table_path,
 )
 
+LOG = logging.getLogger(__name__)
 SEED = 100
 TRAIN_FRACTION = 0.7
 NUM_FOLDS = 2
@@ -155,7 +157,7 @@ class IncomeStudy:
             return kind.load(path)
         except Exception:
             model = fit()
-            model.write().overwrite().save(path)
+            _keep_quietly(lambda: model.write().save(path))
             return model
 
     def _kept_search(self, name: str, kind, search) -> tuning.SearchResult:
@@ -168,11 +170,12 @@ class IncomeStudy:
                                        best_model)
         except Exception:
             result = search()
-            result.best_model.write().overwrite().save(f"{self.model_dir}/{name}")
-            self.spark.createDataFrame(
+            _keep_quietly(lambda: result.best_model.write().save(f"{self.model_dir}/{name}"))
+            table = self.spark.createDataFrame(
                 [(json.dumps(result.points), result.mean_roc_auc, result.best_index)],
                 "points string, means array<double>, best int",
-            ).write.mode("overwrite").parquet(table_path)
+            )
+            _keep_quietly(lambda: table.write.parquet(table_path))
             return result
 
     @_once
@@ -229,8 +232,20 @@ class IncomeStudy:
         }
 
 
+def _keep_quietly(write) -> None:
+    """Write a kept model, leaving any existing (for example half-written) copy untouched.
+
+    Keeping is an optimisation: when the target already exists but could not be loaded, the
+    fit is used for this run and nothing is deleted.
+    """
+    try:
+        write()
+    except Exception as err:
+        LOG.warning("fitted model not kept: %s", err)
+
+
 # Bump when the encoding or the model settings change, so older kept models are not reused.
-MODEL_FORMAT = "income-models-1"
+MODEL_FORMAT = "income-models-2"
 
 
 def _fingerprint(data_dir: str, seed: int = SEED) -> str:

@@ -91,14 +91,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def load_census_table(lines: DataFrame, table: str, location: str) -> DataFrame:
-    """Parse ``lines`` and (re)create the external table ``table`` over ``location``."""
-    return replace_external_table(parse_lines(lines), table, location)
+def load_census_table(lines: DataFrame, table: str, base: str) -> DataFrame:
+    """Parse ``lines`` into a new version of the external table ``table`` below ``base``."""
+    return replace_external_table(parse_lines(lines), table, base)
 
 
-def quarantine_rejects(lines: DataFrame, table: str, location: str) -> DataFrame:
-    """Write the rejected lines to the external quarantine table ``table``."""
-    return replace_external_table(rejected_lines(lines), table, location)
+def quarantine_rejects(lines: DataFrame, table: str, base: str) -> DataFrame:
+    """Write the rejected lines as a new version of the quarantine table ``table``."""
+    return replace_external_table(rejected_lines(lines), table, base)
 
 
 def read_census_csv(spark, path: str, header: bool = True) -> DataFrame:

@@ -52,16 +52,19 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def replace_external_table(
-    df: DataFrame, name: str, location: str, fmt: str = "parquet"
+    df: DataFrame, name: str, base: str, fmt: str = "parquet"
 ) -> DataFrame:
-    """Write ``df`` to ``location`` and (re)register it as an external table ``name``.
+    """Write ``df`` as a new version below ``base`` and point the table ``name`` at it.
 
-    An existing table of that name is dropped first; since the table is external, dropping
-    it keeps its files.  The data is overwritten as a whole, so a rerun after a failed or
-    stopped run leaves every row exactly once.
+    Every call writes a fresh folder ``<base>/<version>`` and then replaces the catalog
+    entry: readers switch from the old version to the complete new one, nothing is deleted
+    (dropping an external table keeps its files), and a rerun after a stopped run leaves
+    every row exactly once in the table.  Old versions stay for audit until removed by
+    whoever manages the storage.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").format(fmt).save(location)
+    location = f"{base.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(location)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=location, source=fmt)
     return spark.table(name)

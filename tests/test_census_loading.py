@@ -89,6 +89,9 @@ def test_external_table_replacement(spark):
     folder = tempfile.mkdtemp(prefix="ext-table-")
     a = spark.createDataFrame([(1,), (2,)], "x int")
     b = spark.createDataFrame([(3,)], "x int")
-    replace_external_table(a, "ext_probe", os.path.join(folder, "t"))
+    first = replace_external_table(a, "ext_probe", os.path.join(folder, "t"))
+    first_files = set(first.inputFiles())
     t = replace_external_table(b, "ext_probe", os.path.join(folder, "t"))
     assert [r.x for r in t.collect()] == [3]
+    # the earlier version is left in place, untouched
+    assert all(os.path.exists(f.removeprefix("file:")) for f in first_files)
