@@ -105,7 +105,8 @@ class IncomeStudy:
     @_once
     def rows(self) -> DataFrame:
         """Complete, labelled rows with their side and fold, held until both sides are encoded."""
-        rows = model_rows(spread(persons(self.spark, self.data_dir)), self.seed)
+        inputs = persons(self.spark, self.data_dir).select("record_id", *MODEL_INPUTS)
+        rows = model_rows(spread(inputs), self.seed)
         return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     @_once
