@@ -67,3 +67,29 @@ def test_metrics_equal_brute_force(spark, rows):
         assert best[g].threshold == t
         assert {k: getattr(conf[g], k) for k in cells} == cells
         assert sum(cells.values()) == len(mine)
+
+
+VALUE_ROW = st.tuples(
+    st.sampled_from(["a", "b", "c"]),
+    st.one_of(st.none(), st.integers(min_value=-5, max_value=30).map(float)),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(VALUE_ROW, min_size=1, max_size=60), st.sampled_from([1, 2, 5]))
+def test_exact_quantiles_equal_numpy(spark, rows, buckets):
+    import numpy as np
+
+    from tallyml.operators.running import exact_quantiles
+
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75], ["a", "b", "c"],
+                                           num_buckets=buckets).collect()}
+    for g in {r[0] for r in rows}:
+        values = [v for k, v in rows if k == g and v is not None]
+        if not values:
+            assert g not in got
+            continue
+        want = np.quantile(values, [0.25, 0.5, 0.75], method="linear")
+        assert got[g].n_values == len(values)
+        assert [got[g].a, got[g].b, got[g].c] == pytest.approx(list(want))
