@@ -36,3 +36,19 @@ def test_threshold_rows_are_not_shuffled(spark, sf_small):
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
     assert "PushedFilters: [IsNotNull(label), IsNotNull(score)" in text
+
+
+def test_running_totals_window_is_split_by_bucket(spark):
+    from tallyml.operators.running import running_totals
+
+    # made-up counts: one group with many distinct values
+    df = spark.range(5000).selectExpr("'hot' AS g", "CAST(id % 997 AS DOUBLE) AS x", "1L AS c")
+    counts = df.groupBy("g", "x").sum("c").withColumnRenamed("sum(c)", "c")
+    out = running_totals(counts, ["g"], "x", ["c"], num_buckets=8)
+    sections = re.split(r"\n(?=\(\d+\) )", plan_text(out))
+    windows = [sec for sec in sections if re.match(r"\(\d+\) Window\n", sec)]
+    assert windows
+    for sec in windows:
+        arguments = next(line for line in sec.splitlines() if line.startswith("Arguments:"))
+        partition = re.findall(r"\], \[([^\]]*)\], \[", arguments)
+        assert partition and "__bucket" in partition[-1]
