@@ -34,6 +34,8 @@ PIECE_BYTES = 1 << 20      # long texts are hashed piece by piece
 RANGE_ENTRIES = 20_000     # suffixes merged at once
 PART_ENTRIES = 4_000       # distinct surroundings of one gram merged at once
 RUN_ENTRIES = 50_000
+RUN_COLUMNS = ["common", "rest", "left", "id", "at", "part"]
+KNOWN = -1                 # part of an anchor whose match is known to its full extent
 
 _ODD = 0x9E3779B97F4A7C15
 _tables = np.random.default_rng(7).integers(0, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -170,21 +172,21 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
 
 
 def _front_coded(entries: list[tuple]) -> list[tuple]:
-    """Sort (string, left, id, at) and replace what a string shares with the one before by its length."""
+    """Sort (string, left, id, at, part) and replace what a string shares with the one before by its length."""
     entries.sort()
     coded, before = [], b""
-    for string, left, doc_id, at in entries:
+    for string, *rest in entries:
         common = shared_prefix(before, string, 0)
-        coded.append((common, string[common:], left, doc_id, at))
+        coded.append((common, string[common:], *rest))
         before = string
     return coded
 
 
 def _decoded(run: pd.DataFrame) -> list[tuple]:
     entries, before = [], b""
-    for common, rest, left, doc_id, at in zip(run["common"], run["rest"], run["left"], run["id"], run["at"]):
+    for common, rest, *others in zip(*(run[name] for name in RUN_COLUMNS)):
         before = before[:common] + rest
-        entries.append((common, before, left, doc_id, at))
+        entries.append((common, before, *others))
     return entries
 
 
@@ -192,7 +194,7 @@ def _sorted_runs(length: int):
     """Suffixes at the listed anchors, as front-coded sorted runs for each merge group."""
     def emitted(groups: dict) -> Iterator[dict]:
         for group, entries in groups.items():
-            frame = pd.DataFrame(_front_coded(entries), columns=["common", "rest", "left", "id", "at"])
+            frame = pd.DataFrame(_front_coded(entries), columns=RUN_COLUMNS)
             # each run travels as one row, so that its order survives the exchange
             yield {"group": group} | {c: frame[c].tolist() for c in frame}
 
@@ -205,7 +207,8 @@ def _sorted_runs(length: int):
                     at = anchor["at"]
                     string = (anchor["gram"] % (1 << 64)).to_bytes(8, "big") + data[at:at + length]
                     left = data[max(0, at - length + GRAM):at][::-1]
-                    groups.setdefault(anchor["group"], []).append((string, left, doc_id, at))
+                    groups.setdefault(anchor["group"], []).append(
+                        (string, left, doc_id, at, anchor["part"]))
                     count += 1
             if count >= RUN_ENTRIES:
                 yield pd.DataFrame(emitted(groups))
@@ -228,30 +231,37 @@ def _reaches(prefixes: np.ndarray, i: int) -> np.ndarray:
 def match_extents(members: list[tuple], length: int) -> list[tuple]:
     """(id, start, end) of the matches around the anchors of one gram.
 
-    ``members`` are (prefix shared with the one before, string, left, id, at), sorted.  Two
-    anchors match if the bytes they share on both sides make up ``length``.
+    ``members`` are (prefix shared with the one before, string, left, id, at, part), sorted.
+    Two anchors match if the bytes they share on both sides make up ``length``.  Where two parts
+    meet, only what reaches further than the matches inside the own part is new.
     """
     prefixes = np.array([m[0] - 8 for m in members])
     lefts = [m[2] for m in members]
     order = sorted(range(len(lefts)), key=lefts.__getitem__)
     rank = np.argsort(order)
     left_prefixes = np.array([0] + [shared_prefix(lefts[a], lefts[b], 0) for a, b in zip(order, order[1:])])
+    part = np.array([m[5] for m in members])
+    met = len(set(part.tolist()) - {KNOWN}) > 1
     found = []
-    for i in range(len(members)):
+    for i in np.flatnonzero(part != KNOWN).tolist():
         right, left = _reaches(prefixes, i), _reaches(left_prefixes, rank[i])[rank]
         matching = left + right >= length
         matching[i] = False
-        if matching.any():
-            at = members[i][4]
-            found.append((members[i][3], at - int(left[matching].max()), at + int(right[matching].max())))
+        if not matching.any():
+            continue
+        reach = int(left[matching].max()), int(right[matching].max())
+        inside = matching & (part == part[i])
+        if met and inside.any() and reach == (int(left[inside].max()), int(right[inside].max())):
+            continue
+        found.append((members[i][3], members[i][4] - reach[0], members[i][4] + reach[1]))
     return found
 
 
 def _merge_group(length: int):
     def merged(runs: pd.DataFrame) -> pd.DataFrame:
         found, members = [], []
-        decoded = [_decoded(dict(zip(("common", "rest", "left", "id", "at"), row))) for row in
-                   zip(runs["common"], runs["rest"], runs["left"], runs["id"], runs["at"])]
+        decoded = [_decoded(dict(zip(RUN_COLUMNS, row))) for row in
+                   zip(*(runs[name] for name in RUN_COLUMNS))]
         for entry in merge_runs(decoded):
             if members and entry[0] < 8:  # another gram
                 found += match_extents(members, length) if len(members) > 1 else []
@@ -279,21 +289,24 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         (F.col("at") + length).alias("end"))
 
     open_grams = grams.where("kinds > 1 and fewest = 1").select("gram", "kinds")
-    chosen = written(contents.join(open_grams, "gram").select("gram", "around", "first", "kinds"), "open")
+    chosen = written(contents.join(open_grams, "gram").select(
+        "gram", "around", "first", "copies", "kinds"), "open")
     ranges = max(16, chosen.count() // RANGE_ENTRIES)
-    parts = F.ceil(2 * F.col("kinds") / PART_ENTRIES).cast("int")
+    parts = F.when(F.col("kinds") <= PART_ENTRIES, 1) \
+        .otherwise(F.ceil(2 * F.col("kinds") / PART_ENTRIES)).cast("int")
     own = F.pmod(F.xxhash64("around"), parts).cast("int")
     shared = F.pmod(F.xxhash64("gram"), F.lit(ranges)).cast("string")
-    cells = F.when(F.col("kinds") <= PART_ENTRIES, F.array(shared)).otherwise(
+    cells = F.when(parts == 1, F.array(shared)).otherwise(
         F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.concat_ws(
             "/", F.col("gram").cast("string"), F.least(own, other).cast("string"),
             F.greatest(own, other).cast("string"))))
     wanted = chosen.withColumn("group", F.explode(cells)).select(
         F.col("first.id").alias("id"),
-        F.struct(F.col("first.at").alias("at"), "gram", "group").alias("anchor"))
+        F.struct(F.col("first.at").alias("at"), "gram", "group", F.when(F.col("copies") > 1, KNOWN)
+                 .otherwise(own).cast("long").alias("part")).alias("anchor"))
     by_doc = wanted.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     run_schema = ("group string, common array<long>, rest array<binary>, left array<binary>, "
-                  "id array<long>, at array<long>")
+                  "id array<long>, at array<long>, part array<long>")
     matches = docs.join(by_doc, "id").mapInPandas(_sorted_runs(length), run_schema) \
         .groupBy("group").applyInPandas(_merge_group(length), "id long, start long, end long")
     return whole.union(matches)
