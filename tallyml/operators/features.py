@@ -173,17 +173,10 @@ def fit_encoder(
     df: DataFrame,
     categorical: Sequence[str],
     numeric: Sequence[str],
-    min_count: int = 1,
 ) -> FeatureEncoder:
-    """Learn codes from ``df`` and build the encoder.
-
-    ``min_count`` > 1 leaves values rarer than that out of the vocabulary (they then set no
-    slot, like unseen values); it bounds the vector width when a column carries free text.
-    """
+    """Learn codes from ``df`` and build the encoder."""
     categorical, numeric = list(categorical), list(numeric)
     vocab = category_vocabulary(df, categorical)
-    if min_count > 1:
-        vocab = vocab.where(F.col("n") >= min_count)
     rows = vocab.select("column_name", "value", "code").collect()
     labels: dict[str, list[tuple[int, str]]] = {c: [] for c in categorical}
     for r in rows:

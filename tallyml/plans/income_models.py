@@ -18,8 +18,8 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-import os
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import wraps
 
@@ -39,10 +39,9 @@ from tallyml.sources.tables import (
     CATEGORICAL_COLUMNS,
     NUMERIC_COLUMNS,
     TARGET_COLUMN,
+    placed,
     read_table,
     shared_dir,
-    spread,
-    table_path,
 )
 
 LOG = logging.getLogger(__name__)
@@ -96,6 +95,7 @@ class IncomeStudy:
         self.spark = spark
         self.data_dir = data_dir
         self.seed = seed
+        self.fingerprint = _fingerprint(spark, data_dir, seed)
         self.cv_parallelism = cv_parallelism
         self._lock = threading.RLock()
         self._locks: dict[str, threading.RLock] = {}
@@ -106,7 +106,7 @@ class IncomeStudy:
     def rows(self) -> DataFrame:
         """Complete, labelled rows with their side and fold, held until both sides are encoded."""
         inputs = persons(self.spark, self.data_dir).select("record_id", *MODEL_INPUTS)
-        rows = model_rows(spread(inputs), self.seed)
+        rows = model_rows(placed(inputs, "record_id"), self.seed)
         return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     @_once
@@ -144,7 +144,14 @@ class IncomeStudy:
 
     @property
     def model_dir(self) -> str:
-        return shared_dir(self.spark, "models", _fingerprint(self.data_dir, self.seed))
+        return shared_dir(self.spark, "models", self.fingerprint)
+
+    def release(self) -> None:
+        """Free the encoded rows of a study that newer data has replaced."""
+        for name in ("rows", "_sides"):
+            held = self.__dict__.get(f"_{name}_value", ())
+            for df in held if isinstance(held, tuple) else (held,):
+                df.unpersist()
 
     def _kept(self, name: str, kind, fit):
         """The model kept under ``name`` for this data, or a new fit that is then kept.
@@ -153,30 +160,43 @@ class IncomeStudy:
         so a later job (also in another process) scores with the same fitted model instead
         of fitting again.
         """
-        path = f"{self.model_dir}/{name}"
         try:
-            return kind.load(path)
+            return kind.load(self._kept_path(name))
         except Exception:
             model = fit()
-            _keep_quietly(lambda: model.write().save(path))
+            _keep_quietly(lambda: self._keep(name, model))
             return model
 
+    def _kept_path(self, name: str) -> str:
+        """Where the last completely written model of this name lies."""
+        return self.spark.read.parquet(f"{self.model_dir}/{name}_ready").first().path
+
+    def _keep(self, name: str, model) -> None:
+        """Write the model to a new folder and name that folder only afterwards.
+
+        A stop while writing leaves a folder that nothing names, and the next fit is kept.
+        """
+        path = f"{self.model_dir}/{name}-{uuid.uuid4().hex}"
+        model.write().save(path)
+        self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append") \
+            .parquet(f"{self.model_dir}/{name}_ready")
+
     def _kept_search(self, name: str, kind, search) -> tuning.SearchResult:
         """A kept search: its table of grid points and means beside the refitted best model."""
         table_path = f"{self.model_dir}/{name}_search"
         try:
             row = self.spark.read.parquet(table_path).first()
-            best_model = kind.load(f"{self.model_dir}/{name}")
+            best_model = kind.load(self._kept_path(name))
             return tuning.SearchResult(json.loads(row.points), list(row.means), row.best,
                                        best_model)
         except Exception:
             result = search()
-            _keep_quietly(lambda: result.best_model.write().save(f"{self.model_dir}/{name}"))
+            _keep_quietly(lambda: self._keep(name, result.best_model))
             table = self.spark.createDataFrame(
                 [(json.dumps(result.points), result.mean_roc_auc, result.best_index)],
                 "points string, means array<double>, best int",
             )
-            _keep_quietly(lambda: table.write.parquet(table_path))
+            _keep_quietly(lambda: table.write.mode("append").parquet(table_path))
             return result
 
     @_once
@@ -246,25 +266,20 @@ def _keep_quietly(write) -> None:
 
 
 # Bump when the encoding or the model settings change, so older kept models are not reused.
-MODEL_FORMAT = "income-models-2"
+MODEL_FORMAT = "income-models-3"
 
 
-def _fingerprint(data_dir: str, seed: int = SEED) -> str:
+def _fingerprint(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
     """A folder name that changes whenever the persons input or the model settings change.
 
-    It covers the data folder, the names, sizes and modification times of the persons
-    files (when they are local files), the seed and the model format.
+    Spark itself reports the path, size and modification time of each file read, so this
+    works on any file system.  No column is read.
     """
-    parts = [MODEL_FORMAT, os.path.abspath(data_dir), str(seed)]
-    source = table_path(data_dir, "persons")
-    if os.path.exists(source):
-        files = [source] if os.path.isfile(source) else sorted(
-            os.path.join(root, f) for root, _, names in os.walk(source) for f in names)
-        for f in files:
-            st = os.stat(f)
-            parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
-    digest = hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
-    return f"{os.path.basename(os.path.normpath(data_dir))}-{digest}"
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = read_table(spark, data_dir, "persons").select(*file).distinct()
+    found = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    parts = [MODEL_FORMAT, str(seed), spark.conf.get("spark.sql.shuffle.partitions"), *map(str, found)]
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
 
 
 _STUDIES: dict[tuple[str, int, str], IncomeStudy] = {}
@@ -272,10 +287,13 @@ _STUDIES_LOCK = threading.Lock()
 
 
 def study(spark: SparkSession, data_dir: str) -> IncomeStudy:
-    """The shared :class:`IncomeStudy` for this application, session and data folder."""
-    key = (spark.sparkContext.applicationId, id(spark), os.path.abspath(data_dir))
+    """The shared :class:`IncomeStudy` for this session and folder, anew once its files change."""
+    key = (spark.sparkContext.applicationId, id(spark), data_dir)
     with _STUDIES_LOCK:
-        if key not in _STUDIES:
+        held = _STUDIES.get(key)
+        if held is None or held.fingerprint != _fingerprint(spark, data_dir):
+            if held is not None:
+                held.release()
             _STUDIES[key] = IncomeStudy(spark, data_dir)
         return _STUDIES[key]
 
@@ -285,7 +303,7 @@ def study(spark: SparkSession, data_dir: str) -> IncomeStudy:
 
 def _all_kept_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = persons(spark, data_dir).select("record_id", *MODEL_INPUTS)
-    return fe.with_label(fe.complete_rows(spread(inputs), MODEL_INPUTS))
+    return fe.with_label(fe.complete_rows(inputs, MODEL_INPUTS))
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

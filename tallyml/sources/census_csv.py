@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyml.sources.tables import CENSUS_FIELDS, replace_external_table
 
-PLAIN_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 SEPARATOR = ","
 REJECT_FIELD_COUNT = "field_count"
 REJECT_BAD_NUMBER = "bad_number"

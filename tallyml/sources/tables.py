@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +55,8 @@ def replace_external_table(
 ) -> DataFrame:
     """Write ``df`` as a new version below ``base`` and point the table ``name`` at it.
 
-    Every call writes a fresh folder ``<base>/<version>`` and then replaces the catalog
-    entry: readers switch from the old version to the complete new one, nothing is deleted
+    Every call writes a fresh folder ``<base>/<version>`` and then switches the catalog
+    entry in one step (a table whose columns changed has to be created anew): readers switch from the old version to the complete new one, nothing is deleted
     (dropping an external table keeps its files), and a rerun after a stopped run leaves
     every row exactly once in the table.  Old versions stay for audit until removed by
     whoever manages the storage.
@@ -65,8 +64,14 @@ def replace_external_table(
     spark = df.sparkSession
     location = f"{base.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.format(fmt).save(location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source=fmt)
+    same = spark.catalog.tableExists(name) and [
+        (f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in df.schema]
+    if same:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=location, source=fmt)
     return spark.table(name)
 
 
@@ -74,14 +79,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for written tables, checkpoints and models that every executor can reach.
 
     The folder is the session's ``spark.checkpoint.dir`` (or the checkpoint folder set on its
-    context).  Only when the session names none (a local or test session) is a fresh private
-    folder created and set as the context's checkpoint folder.
+    context).  Only when the session names none is a new folder below the session's warehouse,
+    which executors share too, set as the context's checkpoint folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyml-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_tallyml/{uuid.uuid4().hex}")
         base = spark.sparkContext.getCheckpointDir()
     return "/".join([base.rstrip("/"), *parts]) if parts else base
 
@@ -101,14 +107,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give ``df`` at least ``min_partitions`` partitions (default: the session's parallelism).
+def placed(df: DataFrame, key: str) -> DataFrame:
+    """Put rows into partitions by ``key`` and into a fixed order within each.
 
-    A small input file with one row group is read by a single task; iterative work on it
-    (model fitting) would then use one core.  Inputs that already have enough partitions,
-    as large tables do, are returned unchanged, so no shuffle is added at scale.
+    Seeded tree models depend on how rows are placed.  Here that follows from the rows and from
+    ``spark.sql.shuffle.partitions`` alone, not from the number of input files or cores.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(count, key).sortWithinPartitions(key, *[c for c in df.columns if c != key])

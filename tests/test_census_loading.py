@@ -95,3 +95,10 @@ def test_external_table_replacement(spark):
     assert [r.x for r in t.collect()] == [3]
     # the earlier version is left in place, untouched
     assert all(os.path.exists(f.removeprefix("file:")) for f in first_files)
+
+
+def test_number_before_a_carriage_return_is_no_number(spark):
+    from tallyml.sources.census_csv import PLAIN_DECIMAL
+    row = spark.createDataFrame([("12", "12\r")], "a string, b string").selectExpr(
+        *[f"{c} rlike '{PLAIN_DECIMAL}'".replace("\\", "\\\\") for c in "ab"]).first()
+    assert tuple(row) == (True, False)

@@ -233,3 +233,26 @@ def test_single_value_column_gets_no_slots(spark):
     got = [(r.slots, r.values) for r in enc.sparse_entries(df).orderBy("v").collect()]
     assert got == [([], []), ([0, 1], [1.0, 1.0]), ([0, 1], [1.0, 2.0])]
     assert fe.slot_names_from_metadata(enc.transform(df)) == [(0, "cclassVec_a"), (1, "v")]
+
+
+@pytest.mark.parametrize("prefix", ["", "file://"])
+def test_study_follows_changed_persons(spark, sf_small, tmp_path, prefix):
+    folder = prefix + str(tmp_path)
+    persons = im.persons(spark, sf_small)
+    persons.limit(300).write.parquet(f"{folder}/persons.parquet")
+    first = im.study(spark, folder)
+    assert im.study(spark, folder) is first
+    persons.limit(500).write.mode("append").parquet(f"{folder}/persons.parquet")
+    second = im.study(spark, folder)
+    assert second is not first and second.model_dir != first.model_dir
+    assert second.train.count() + second.test.count() > 300
+
+
+def test_forest_does_not_depend_on_the_number_of_files(spark, sf_small, tmp_path):
+    persons = im.persons(spark, sf_small).limit(1500).cache()
+    found = []
+    for files in (1, 7):
+        folder = str(tmp_path / str(files))
+        persons.repartition(files).write.parquet(f"{folder}/persons.parquet")
+        found.append(im.study(spark, folder).forest.featureImportances)
+    assert found[0] == found[1]
