@@ -15,7 +15,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StringIndexerModel, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    OneHotEncoderModel,
+    SQLTransformer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,6 +155,18 @@ class FeatureEncoder:
         helper += [f"{c}{VECTOR_SUFFIX}" for c in self.blocks]
         return encoded.drop(*helper)
 
+    def pipeline(self, classifier) -> PipelineModel:
+        """Codes, encoding and a fitted classifier as one model that can be saved whole.
+
+        Adding zero to a code drops the indexer's column metadata, which lists one category
+        more than the encoder gives slots to.
+        """
+        codes = self.indexer.copy({self.indexer.outputCols: [f"{c}Code" for c in self.categorical]})
+        plain = ", ".join(f"{c}Code + 0D AS {c}{INDEX_SUFFIX}" for c in self.categorical)
+        declared = SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__")
+        stages = [codes, declared, self.one_hot, self.assembler, classifier]
+        return PipelineModel([s for s in stages if s is not None])
+
 
 def _declare_slots(
     df: DataFrame, categorical: Sequence[str], labels: dict[str, list[str]]

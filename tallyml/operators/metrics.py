@@ -9,9 +9,10 @@ instead of one window per model.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyml.operators.joins import broadcast_if_small
@@ -197,6 +198,27 @@ def coarse_curve(curve: DataFrame, group_cols: Sequence[str] = (), max_points: i
     return _finish(out, group_cols)
 
 
+def coarse_f_measure_curve(curve: DataFrame, group_cols: Sequence[str] = (),
+                           max_points: int = 1000) -> DataFrame:
+    """At most ``max_points`` thresholds per group with their F1, the best one among them.
+
+    Thresholds are binned by steps of 1% in the denominator of F1, and each bin keeps its best
+    threshold; the highest score always keeps a point of its own.  Where that leaves more bins
+    than points (a few thousand at most, however large the input), those with the least F1 go.
+    """
+    df, keys = _groups(curve, group_cols)
+    size = (F.col("tp") + F.col("fp") + F.col("n_pos")).cast("double")
+    top = F.col("prev_tp") + F.col("prev_fp") == 0
+    bins = df.withColumn("__bin", F.when(top, -1).otherwise(F.floor(F.log(size) / math.log(1.01)))) \
+        .groupBy(*keys, "__bin").agg(
+            F.max(F.struct(f_measure(df).alias("f_measure"), F.col("threshold"))).alias("b"))
+    best_first = Window.partitionBy(*keys).orderBy(
+        (F.col("__bin") >= 0), F.col("b.f_measure").desc(), "__bin")
+    points = bins.withColumn("__place", F.row_number().over(best_first)) \
+        .where(F.col("__place") <= max_points)
+    return _finish(points.select(*keys, "b.threshold", "b.f_measure"), group_cols)
+
+
 # --------------------------------------------------------------------------- hard labels
 
 

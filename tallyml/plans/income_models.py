@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import wraps
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     LogisticRegressionModel,
@@ -41,6 +42,7 @@ from tallyml.sources.tables import (
     TARGET_COLUMN,
     placed,
     read_table,
+    replace_external_table,
     shared_dir,
 )
 
@@ -50,6 +52,7 @@ TRAIN_FRACTION = 0.7
 NUM_FOLDS = 2
 MODEL_INPUTS = list(CATEGORICAL_COLUMNS) + list(NUMERIC_COLUMNS) + [TARGET_COLUMN]
 SCORE_COLUMNS = ["record_id", "label"]
+SLOT_TABLE = "income_feature_slots"
 
 
 def persons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +207,12 @@ class IncomeStudy:
         return self._kept("logistic", LogisticRegressionModel,
                           lambda: models.train(self.train, "logistic", threshold=self.prior))
 
+    @_once
+    def saved_pipeline(self) -> PipelineModel:
+        """Category codes, weights and threshold of the logistic model, saved together."""
+        return self._kept("logistic_pipeline", PipelineModel,
+                          lambda: self.encoder.pipeline(self.logistic))
+
     @_once
     def gbt(self):
         return self._kept("gbt", GBTClassificationModel, lambda: models.train(self.train, "gbt"))
@@ -316,10 +325,13 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete record as a label and the sparse entries of its feature vector.
 
-    Codes are learned from all complete rows; the vector column's metadata names the slots.
+    Codes are learned from all complete rows; the named table ``income_feature_slots`` then
+    holds the name of every slot.
     """
     kept = _all_kept_rows(spark, data_dir)
     encoder = fe.fit_encoder(kept, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS)
+    names = spark.createDataFrame(list(enumerate(encoder.slot_names)), "slot int, name string")
+    replace_external_table(names, SLOT_TABLE, shared_dir(spark, "tables", SLOT_TABLE))
     return encoder.sparse_entries(kept).select("record_id", "label", "slots", "values")
 
 

@@ -198,9 +198,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_f_measure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """F1 at up to 1,000 thresholds per model; the model's top score is always one of them."""
-    curve = M.coarse_curve(M.score_curve(scored_rows(spark, data_dir), MODEL), MODEL, 1000)
-    return M.f_measure_curve(curve, MODEL)
+    """F1 at up to 1,000 thresholds per model, among them the best one and the top score."""
+    return M.coarse_f_measure_curve(M.score_curve(scored_rows(spark, data_dir), MODEL), MODEL, 1000)
 
 
 # ---------------------------------------------------------------------------------------

@@ -73,6 +73,7 @@ def test_feature_table_agrees_with_slot_names(spark, sf_small):
     for r in rows:
         assert r.slots == sorted(r.slots) and all(0 <= s < width for s in r.slots)
         assert all(v != 0 for v in r.values)
+    assert sorted(spark.table(im.SLOT_TABLE).collect()) == sorted(names)
     numeric = {n.slot for n in names if "classVec_" not in n.name}
     assert len(numeric) == 6
 
