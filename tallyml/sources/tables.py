@@ -55,9 +55,9 @@ def replace_external_table(
 ) -> DataFrame:
     """Write ``df`` as a new version below ``base`` and point the table ``name`` at it.
 
-    Every call writes a fresh folder ``<base>/<version>`` and then switches the catalog
-    entry in one step (a table whose columns changed has to be created anew): readers switch from the old version to the complete new one, nothing is deleted
-    (dropping an external table keeps its files), and a rerun after a stopped run leaves
+    Every call writes a fresh folder ``<base>/<version>`` and then switches the catalog entry in
+    one step; a table whose columns changed has to be created anew.  Readers switch from the old
+    version to the complete new one, nothing is deleted, and a rerun after a stopped run leaves
     every row exactly once in the table.  Old versions stay for audit until removed by
     whoever manages the storage.
     """
