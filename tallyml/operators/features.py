@@ -1,4 +1,4 @@
-"""Category vocabularies, one-hot feature vectors, key-hash splits and folds.
+"""One-hot feature vectors for Spark ML models, key-hash splits and folds.
 
 Encoding follows the usual Spark ML layout: each categorical column is coded 0..k-1 by
 descending row count (ties by value in code-point order), becomes k-1 one-hot slots (the
@@ -6,8 +6,8 @@ last code, and any value not seen when fitting, sets no slot), and the blocks ar
 by the unscaled numeric columns.  Slot names are ``<column>classVec_<value>`` for category
 slots and the column name for numeric slots; they travel in the vector column's metadata.
 
-The vocabulary is counted by one distributed aggregate; only the ordered labels (a
-model-sized list) reach the driver, to build the indexer.
+A fitted model holds one weight per slot and its indexer every label, so here the labels reach
+the driver.  ``category_codes`` names and encodes without that.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyml.functions.hashing import unit_hash
 from tallyml.functions.labels import income_label
+from tallyml.operators.category_codes import category_vocabulary
 
 INDEX_SUFFIX = "Index"
 VECTOR_SUFFIX = "classVec"
@@ -70,24 +71,6 @@ def fold_of(key: str | Column, seed: int = 100, num_folds: int = 2) -> Column:
     return F.least(F.floor(u * num_folds), F.lit(num_folds - 1)).cast("int")
 
 
-# --------------------------------------------------------------------------- vocabulary
-
-
-def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value, n, code) for every categorical column and distinct value.
-
-    Codes run 0..k-1 by descending count, ties by value ascending (code-point order).  Rows
-    are expanded to (column, value) pairs and partially aggregated inside the scan stage;
-    the ranking window then runs per column over its distinct values only.
-    """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-                      for c in columns])
-    counts = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
-
-
 # --------------------------------------------------------------------------- encoder
 
 
@@ -114,32 +97,6 @@ class FeatureEncoder:
             names += [f"{c}{VECTOR_SUFFIX}_{v}" for v in self.labels[c][:-1]]
         return names + list(self.numeric)
 
-    def sparse_entries(self, df: DataFrame) -> DataFrame:
-        """Add ``slots`` and ``values``: the non-zero entries of each row's feature vector.
-
-        Computed from the category codes with column expressions, without building the
-        vector: category c of a column whose block starts at offset o sets slot o + c
-        (when c is not the last code), numeric column j sets slot base + j when non-zero.
-        """
-        indexed = self.indexer.transform(df)
-        entries = []
-        offset = 0
-        for c in self.categorical:
-            width = len(self.labels[c]) - 1
-            code = F.col(f"{c}{INDEX_SUFFIX}")
-            entries.append(F.when(code < width, F.struct(
-                (F.lit(offset) + code.cast("int")).alias("slot"), F.lit(1.0).alias("value"))))
-            offset += width
-        for j, c in enumerate(self.numeric):
-            x = F.col(c).cast("double")
-            entries.append(F.when(x != 0, F.struct(
-                F.lit(offset + j).alias("slot"), x.alias("value"))))
-        present = F.filter(F.array(*entries), lambda e: e.isNotNull())
-        out = indexed.withColumn("__entries", present)
-        out = out.withColumn("slots", F.transform("__entries", lambda e: e["slot"]))
-        out = out.withColumn("values", F.transform("__entries", lambda e: e["value"]))
-        return out.drop("__entries", *[f"{c}{INDEX_SUFFIX}" for c in self.categorical])
-
     @property
     def blocks(self) -> list[str]:
         """Categorical columns that get slots (a column with one value gets none)."""

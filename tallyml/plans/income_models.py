@@ -33,7 +33,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyml.operators import explain, features as fe, metrics as M, models, tuning
+from tallyml.operators import category_codes, explain, features as fe, metrics as M, models, tuning
 from tallyml.operators.features import FeatureEncoder
 from tallyml.plans.score_evaluation import policy_comparison, report
 from tallyml.sources.tables import (
@@ -318,8 +318,7 @@ def _all_kept_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorical column's stored values with row counts and frequency-ordered codes."""
     kept = _all_kept_rows(spark, data_dir)
-    return fe.category_vocabulary(kept, CATEGORICAL_COLUMNS).select(
-        "column_name", "value", "n", "code")
+    return category_codes.category_vocabulary(kept, CATEGORICAL_COLUMNS)
 
 
 def income_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,18 +328,18 @@ def income_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     holds the name of every slot.
     """
     kept = _all_kept_rows(spark, data_dir)
-    encoder = fe.fit_encoder(kept, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS)
-    names = spark.createDataFrame(list(enumerate(encoder.slot_names)), "slot int, name string")
+    vocabulary = category_codes.category_vocabulary(kept, CATEGORICAL_COLUMNS)
+    names = category_codes.feature_slots(vocabulary, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS)
     replace_external_table(names, SLOT_TABLE, shared_dir(spark, "tables", SLOT_TABLE))
-    return encoder.sparse_entries(kept).select("record_id", "label", "slots", "values")
+    return category_codes.encoded_entries(kept, vocabulary, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS) \
+        .select("record_id", "label", "slots", "values")
 
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """(slot, name) for every slot of the feature vector, codes learned from all complete rows."""
     kept = _all_kept_rows(spark, data_dir)
-    encoder = fe.fit_encoder(kept, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS)
-    names = list(enumerate(encoder.slot_names))
-    return spark.createDataFrame(names, "slot int, name string")
+    vocabulary = category_codes.category_vocabulary(kept, CATEGORICAL_COLUMNS)
+    return category_codes.feature_slots(vocabulary, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS)
 
 
 # --------------------------------------------------------------------------- split jobs

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyml.operators import category_codes as codes
 from tallyml.operators import features as fe
 from tallyml.operators import metrics as M
 from tallyml.plans import income_models as im
@@ -51,7 +53,7 @@ def test_split_is_stable_under_repartitioning(spark, sf_mid):
 
 def test_vocabulary_ties_and_unseen_values(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "x string")
-    vocab = {r.value: r.code for r in fe.category_vocabulary(df, ["x"]).collect()}
+    vocab = {r.value: r.code for r in codes.category_vocabulary(df, ["x"]).collect()}
     assert vocab == {"c": 0, "a": 1, "b": 2}
     enc = fe.fit_encoder(df, ["x"], [])
     assert enc.slot_names == ["xclassVec_c", "xclassVec_a"]
@@ -62,6 +64,22 @@ def test_vocabulary_ties_and_unseen_values(spark):
     assert got == [[0], [1], [], []]
 
 
+def test_codes_of_many_distinct_values(spark):
+    # made-up free text: one hot value, long values, and thousands that occur once or twice
+    values = ["hot"] * 3000 + [f"v{i}" for i in range(4000)] + [f"v{i}" for i in range(0, 4000, 3)] + ["é" * 5000]
+    df = spark.createDataFrame([(v, float(i)) for i, v in enumerate(values)], "t string, x double").repartition(5)
+    counts = Counter(values)
+    expected = {v: i for i, v in enumerate(sorted(counts, key=lambda v: (-counts[v], v)))}
+    vocabulary = codes.category_vocabulary(df, ["t"])
+    assert {r.value: r.code for r in vocabulary.collect()} == expected
+    last = len(expected) - 1
+    for r in codes.encoded_entries(df, vocabulary, ["t"], ["x"]).collect():
+        own = [expected[r.t]] if expected[r.t] < last else []
+        assert r.slots == own + ([last] if r.x else [])
+    names = dict(codes.feature_slots(vocabulary, ["t"], ["x"]).collect())
+    assert names == {i: f"tclassVec_{v}" for v, i in expected.items() if i < last} | {last: "x"}
+
+
 def test_feature_table_agrees_with_slot_names(spark, sf_small):
     table = im.income_feature_table(spark, sf_small)
     names = im.feature_slot_names(spark, sf_small).collect()
@@ -197,7 +215,9 @@ def test_sparse_entries_equal_vector_entries(spark, sf_small):
     enc = fe.fit_encoder(kept, im.CATEGORICAL_COLUMNS, im.NUMERIC_COLUMNS)
     # an unseen value must set no slot on either path
     probe = kept.withColumn("sex", F.when(F.col("record_id") % 7 == 0, F.lit("unseen")).otherwise(F.col("sex")))
-    direct = enc.sparse_entries(probe).select("record_id", "slots", "values")
+    vocabulary = codes.category_vocabulary(kept, im.CATEGORICAL_COLUMNS)
+    direct = codes.encoded_entries(probe, vocabulary, im.CATEGORICAL_COLUMNS, im.NUMERIC_COLUMNS).select(
+        "record_id", "slots", "values")
     slots, values = fe.sparse_entries()
     via_vector = enc.transform(probe).select("record_id", slots.alias("slots"), values.alias("values"))
     assert direct.exceptAll(via_vector).count() == 0
@@ -231,7 +251,8 @@ def test_single_value_column_gets_no_slots(spark):
                                "c string, k string, v double")
     enc = fe.fit_encoder(df, ["c", "k"], ["v"])
     assert enc.slot_names == ["cclassVec_a", "v"]
-    got = [(r.slots, r.values) for r in enc.sparse_entries(df).orderBy("v").collect()]
+    coded = codes.encoded_entries(df, codes.category_vocabulary(df, ["c", "k"]), ["c", "k"], ["v"])
+    got = [(r.slots, r.values) for r in coded.orderBy("v").collect()]
     assert got == [([], []), ([0, 1], [1.0, 1.0]), ([0, 1], [1.0, 2.0])]
     assert fe.slot_names_from_metadata(enc.transform(df)) == [(0, "cclassVec_a"), (1, "v")]
 
