@@ -4,23 +4,25 @@ A window ``PARTITION BY g ORDER BY x ROWS UNBOUNDED PRECEDING`` sends every row
 to one task; a group that holds a third of the table then serialises the job.  Instead the
 ordered rows of each group are cut into contiguous buckets at approximate quantiles of ``x``:
 
-1. per group, ``percentile_approx`` gives ``num_buckets - 1`` cut values (one partial
-   aggregate, no shuffle of rows);
-2. each row gets the bucket number of its value (ties always share a bucket);
+1. ``percentile_approx`` over all rows gives ``num_buckets - 1`` cut values (one partial
+   aggregate, no shuffle of rows); what bounds a bucket of all rows bounds each group's part;
+2. each row finds its bucket by binary search (ties always share a bucket);
 3. per (group, bucket) totals are summed, and their running offsets computed on that small
    table (at most ``num_buckets`` rows per group);
 4. running sums are taken inside each (group, bucket) window and the bucket's offset added.
 
-Every window partition therefore holds about ``1 / num_buckets`` of a group.  The result is
+Every window partition therefore holds about ``1 / num_buckets`` of all rows at most.  The result is
 exact: the cuts only decide how work is split, never which rows are counted.  By default the
-bucket count is chosen from the data so that no bucket holds more than ``ROWS_PER_BUCKET``
+bucket count is chosen from the data so that no bucket holds many more than ``ROWS_PER_BUCKET``
 rows; when every group is that small a plain window per group is used.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +30,8 @@ from tallyml.operators.joins import broadcast_if_small
 from tallyml.sources.tables import checkpointed
 
 DEFAULT_BUCKETS = None
-# When the bucket count is chosen from the data, no bucket holds more rows than this.
+# When the bucket count is chosen from the data, buckets hold about this many rows at most.
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-
-
-# Cut values shipped to every executor are capped at this many doubles in total.
-MAX_BROADCAST_CUTS = 2_000_000
 
 
 def _join_small(
@@ -53,38 +50,33 @@ def _join_small(
 
 def assign_buckets(
     df: DataFrame,
-    group_cols: Sequence[str],
     order_col: str,
     descending: bool,
     num_buckets: int = 256,
     bucket_col: str = "__bucket",
 ) -> DataFrame:
-    """Add ``bucket_col``: contiguous, ordered buckets of ``order_col`` within each group.
+    """Add ``bucket_col``: contiguous, ordered buckets of ``order_col``, lowest number first.
 
-    Bucket 0 holds the first values in the requested order.  Equal values share a bucket.
+    The first values in the requested order have the lowest number.  Equal values share a bucket.
     """
-    group_cols = list(group_cols)
     if num_buckets <= 1:
-        return df.withColumn(bucket_col, F.lit(0))
+        return df.withColumn(bucket_col, F.lit(0.0))
+    # adding zero turns -0.0 into 0.0, which binary search would tell apart
+    valued = df.withColumn("__x", F.col(order_col).cast("double") + F.lit(0.0))
     probs = [i / num_buckets for i in range(1, num_buckets)]
-    cuts = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(order_col), probs, 10 * num_buckets).alias("__cuts")
-    )
-    with_cuts = _join_small(df, cuts, group_cols, max_rows=max(1, MAX_BROADCAST_CUTS // num_buckets))
-    x = F.col(order_col)
-    if descending:
-        bucket = F.size(F.filter(F.col("__cuts"), lambda c: c > x))
-    else:
-        bucket = F.size(F.filter(F.col("__cuts"), lambda c: c < x))
-    return with_cuts.withColumn(bucket_col, bucket).drop("__cuts")
+    cuts = valued.agg(F.percentile_approx("__x", probs, 10 * num_buckets)).first()[0] or []
+    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)}), math.inf]
+    found = Bucketizer(splits=splits, inputCol="__x", outputCol=bucket_col, handleInvalid="keep") \
+        .transform(valued).drop("__x")
+    return found.withColumn(bucket_col, -F.col(bucket_col)) if descending else found
 
 
 def buckets_for(df: DataFrame, group_cols: Sequence[str],
                 rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Buckets needed so that no bucket of the largest group exceeds ``rows_per_bucket``."""
-    sizes = df.groupBy(*group_cols).count() if group_cols else df.groupBy().count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    return int(min(MAX_BUCKETS, max(1, -(-largest // rows_per_bucket))))
+    """Buckets needed so that no group has many more than ``rows_per_bucket`` rows in one."""
+    sizes = df.groupBy(*group_cols).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return 1 if (largest or 0) <= rows_per_bucket else -(-total // rows_per_bucket)
 
 
 def running_totals(
@@ -113,12 +105,12 @@ def running_totals(
         # every group fits one window partition of bounded size
         whole = Window.partitionBy(*group_cols).orderBy(order).rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
-        out = df.withColumn("__bucket", F.lit(0))
+        out = df.withColumn("__bucket", F.lit(0.0))
         for v in value_cols:
             out = out.withColumn(f"{prefix}{v}", F.sum(v).over(whole))
             out = out.withColumn(f"{prefix}prev_{v}", F.col(f"{prefix}{v}") - F.col(v))
         return out
-    bucketed = assign_buckets(df, group_cols, order_col, descending, num_buckets)
+    bucketed = assign_buckets(df, order_col, descending, num_buckets)
     keys = group_cols + ["__bucket"]
 
     totals = bucketed.groupBy(*keys).agg(*[F.sum(v).alias(f"__tot_{v}") for v in value_cols])
