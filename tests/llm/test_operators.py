@@ -235,3 +235,15 @@ def test_stages_keep_columns_and_empty_tables(spark, docs):
                   stages.mix_by_source):
         assert stage(spark, docs, "").columns == docs.columns
         assert stage(spark, empty, "").count() == 0
+
+
+def test_stages_ignore_columns_named_like_their_own(spark, docs):
+    few = docs.where("doc_id < 12")
+    names = ["id", "n_words", "copies", "component_id", "key", "line", "hash", "keep_it", "source_size"]
+    crowded = few.select("*", *[F.lit(None).cast("string").alias(n) for n in names])
+    for stage in (stages.keep_good_documents, stages.drop_known_lines, stages.keep_one_of_each_group,
+                  stages.mix_by_source):
+        plain, found = stage(spark, few, ""), stage(spark, crowded, "")
+        assert found.columns == crowded.columns
+        assert sorted(found.select("doc_id", "text").collect(), key=str) == sorted(
+            plain.select("doc_id", "text").collect(), key=str)
