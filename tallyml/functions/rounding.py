@@ -19,8 +19,3 @@ def round_rate_half_up(k: Column, n: Column, digits: int = 2) -> Column:
     numerator = k * F.lit(2 * scale) + n
     denominator = n * F.lit(2)
     return F.floor(numerator / denominator).cast("double") / F.lit(float(scale))
-
-
-def round_half_up(x: Column, digits: int = 2) -> Column:
-    """Spark's ROUND on a double: halves away from zero (not banker's rounding)."""
-    return F.round(x, digits)

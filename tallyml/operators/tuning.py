@@ -115,13 +115,16 @@ def cross_validate_boosted(
         shape, fold = task
         est = estimator("gbt", label, features, **{**settings, **shape, "maxIter": max(rounds)})
         model = est.fit(train.where(F.col(fold_col) != fold))
-        held = prefix_margins(model, train.where(F.col(fold_col) == fold), rounds)
+        margins = prefix_margins(model, train.where(F.col(fold_col) == fold), rounds)
+        # the trees run once per row; every round count then reads its own margin
+        held = margins.select(label, *[f"__margin_{k}" for k in rounds]).persist()
         scores = {}
         for k in rounds:
             evaluator = BinaryClassificationEvaluator(
                 labelCol=label, rawPredictionCol=f"__margin_{k}", metricName="areaUnderROC",
                 numBins=0)
             scores[k] = evaluator.evaluate(held)
+        held.unpersist()
         return task, scores
 
     tasks = [(shape, fold) for shape in distinct_shapes for fold in range(num_folds)]

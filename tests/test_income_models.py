@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,17 +190,23 @@ def test_tuning_tables(spark, sf_small):
     lr = im.tune_logistic(spark, sf_small).orderBy("point_id").collect()
     assert len(lr) == 18 and sum(r.is_best for r in lr) == 1
     best = max(lr, key=lambda r: (r.mean_roc_auc, -r.point_id))
-    assert best.is_best
+    assert best.is_best and best.mean_roc_auc >= 0.80
     assert (lr[0].reg_param, lr[0].elastic_net_param, lr[0].max_iter) == (0.01, 0.0, 2)
     assert (lr[1].reg_param, lr[1].elastic_net_param, lr[1].max_iter) == (0.01, 0.0, 5)
     coefs = im.logistic_coefficients(spark, sf_small).collect()
     slots = im.study(spark, sf_small).encoder.slot_names
     assert len(coefs) == len(slots) + 1
     assert [r.coef for r in coefs] == sorted((r.coef for r in coefs), reverse=True)
+    weight = {r.feature: r.coef for r in coefs}
+    married, never = (f"marital_statusclassVec_ {v}" for v in ("Married-civ-spouse", "Never-married"))
+    assert married not in weight or never not in weight or weight[married] >= weight[never]
     gbt = im.tune_gbt(spark, sf_small).orderBy("point_id").collect()
     assert [(r.max_depth, r.max_iter) for r in gbt] == [(2, 50), (2, 100), (5, 50), (5, 100)]
-    assert sum(r.is_best for r in gbt) == 1
+    assert [r.mean_roc_auc for r in gbt if r.is_best] == [max(r.mean_roc_auc for r in gbt)]
+    assert max(r.mean_roc_auc for r in gbt) >= 0.80
     imp = im.gbt_feature_importance(spark, sf_small).collect()
+    assert any(r.feature_name.startswith(("marital_status", "relationship")) or r.feature_name == "capital_gain"
+               for r in imp[:5])
     assert sum(r.feature_importance for r in imp) == pytest.approx(1.0, abs=1e-9)
     report = {r.model: r for r in im.holdout_model_report(spark, sf_small).collect()}
     n_test = im.study(spark, sf_small).test.count()
@@ -208,6 +214,23 @@ def test_tuning_tables(spark, sf_small):
     for r in report.values():
         assert r.tp + r.fp + r.fn + r.tn == n_test
         assert r.accuracy == pytest.approx((r.tp + r.tn) / n_test)
+        assert r.roc_auc >= (0.70 if r.model == "forest" else 0.80)
+    study = {r.model: r for r in im.income_model_study(spark, sf_small).collect()}
+    assert set(study) == set(report)
+    for name, r in study.items():
+        assert r.roc_auc == report[name].roc_auc and r.top_feature in slots
+
+
+def test_holdout_policies_list_three_thresholds_per_model(spark, sf_small):
+    n_test = im.study(spark, sf_small).test.count()
+    policies = defaultdict(dict)
+    for r in im.holdout_threshold_policies(spark, sf_small).collect():
+        policies[r.model][r.policy] = r
+        assert r.tp + r.fp + r.fn + r.tn == n_test
+    assert len(policies) == 5
+    for rows in policies.values():
+        assert set(rows) == {"half", "prior", "best_f1"}
+        assert rows["best_f1"].f1 == max(r.f1 or 0 for r in rows.values())
 
 
 def test_sparse_entries_equal_vector_entries(spark, sf_small):
