@@ -33,3 +33,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def own_name(name: str, taken: tuple[str, ...]) -> str:
+    """``name``, refused when the result already has a column of that name, in whatever case."""
+    if name.lower() in taken:
+        raise ValueError(f"the column {name!r} has the name of a result column; rename it first")
+    return name

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyml.llm import (
+    fill_in_middle,
     hash_ring,
     jaccard,
     line_dedup,
     neighbours,
     packing,
+    personal_data,
+    phrases,
     quality,
     secrets,
     source_mix,
@@ -124,3 +127,33 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all strings of 400 bytes that occur twice; digest of what remains."""
     return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"), "doc_id", "text").select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of what the plain text shows, and all spans."""
+    found = personal_data.scan_personal_data(read_table(spark, data_dir, "documents"), "doc_id", "text")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    plain = F.filter("found", lambda s: ~s["disguised"])
+
+    def count(kind):
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(plain), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle forms of all documents; digests of the new text and of the way back."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language in all documents."""
+    return phrases.top_collocations(read_table(spark, data_dir, "documents"), "text", "lang")
