@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -45,10 +45,10 @@ SPELLED = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 DIGIT_OF = {word: str(digit) for line in SPELLED for digit, word in enumerate(line.split())}
-AT_WORDS = "at|ät|arobase|arroba"
-DOT_WORDS = "dot|punkt|point|punto"
+AT_WORDS = ("at", "ät", "arobase", "arroba")
+DOT_WORDS = ("dot", "punkt", "point", "punto")
 # Endings that make "x at y dot z" in plain words an address rather than prose.
-DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|de|fr|es|it|nl|ch"
+DOMAINS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "eu", "uk", "us", "de", "fr", "es", "it", "nl", "ch")
 
 
 def plain_characters() -> dict[int, str]:
@@ -68,21 +68,23 @@ def plain_characters() -> dict[int, str]:
 
 
 class Rewritten:
-    """A text with some places replaced, and the way back from its spans to the source's."""
+    """A text with some places replaced, and the way back from its spans to the source's.
 
-    def __init__(self, source: str, pattern: re.Pattern, replacement: Callable[[re.Match], str]):
+    ``edits`` are (start, end, replacement) in text order and do not overlap.
+    """
+
+    def __init__(self, source: str, edits: Iterable[tuple[int, int, str]]):
         pieces, read, written = [], 0, 0
         self.starts, self.ends, self.source_starts, self.source_ends = [], [], [], []
-        for match in pattern.finditer(source):
-            new = replacement(match)
-            pieces += [source[read:match.start()], new]
-            written += match.start() - read
+        for start, end, new in edits:
+            pieces += [source[read:start], new]
+            written += start - read
             self.starts.append(written)
             written += len(new)
             self.ends.append(written)
-            self.source_starts.append(match.start())
-            self.source_ends.append(match.end())
-            read = match.end()
+            self.source_starts.append(start)
+            self.source_ends.append(end)
+            read = end
         self.text = "".join(pieces) + source[read:] if pieces else source
 
     def source_span(self, start: int, end: int) -> tuple[int, int]:
@@ -96,46 +98,62 @@ class Rewritten:
         return start, end
 
 
-def _word_rules() -> re.Pattern:
+# One search finds all words that may have to be replaced; what surrounds them is looked at only
+# there.  Gaps are short: unlimited ones would make long runs of spaces slow.
+REPLACED = re.compile(rf"\b(?:{'|'.join([*DIGIT_OF, 'plus', *AT_WORDS, *DOT_WORDS])})\b|(?<=[\[({{])[@.](?=[\])}}])")
+BEFORE = re.compile(r"(?:\s{0,2}[\[({]\s{0,2}|(?<=[a-z0-9])\s{1,2})\Z")
+OPENED = re.compile(r"\s*[\[({]")
+CLOSED = re.compile(r"\s{0,2}[\])}]\s{0,2}")
+GAP = re.compile(r"\s{1,2}(?=[a-z0-9])")
+NUMBER = re.compile(rf"\s{{1,2}}(?=[0-9]|(?:{'|'.join(DIGIT_OF)})\b)")
+_DOT = rf"(?:\s{{0,2}}[\[({{]\s{{0,2}}(?:{'|'.join(DOT_WORDS)}|\.)\s{{0,2}}[\])}}]\s{{0,2}}|\s{{1,2}}(?:{'|'.join(DOT_WORDS)})\s{{1,2}})"
+HOST = re.compile(rf"\s{{1,2}}(?=[a-z0-9.-]+(?:{_DOT}[a-z0-9-]+){{0,4}}{_DOT}(?:{'|'.join(DOMAINS)})\b)")
+
+
+def word_edits(text: str) -> Iterator[tuple[int, int, str]]:
     """Spelled digits, "plus" before a number, and "at" and "dot" between parts of an address.
 
     Between brackets the two count anywhere; as bare words only where an address goes on, since
     both are common in prose: "at" needs a host name whose last dot is disguised too and leads to a
     common domain.
     """
-    digits = "|".join(sorted(DIGIT_OF, key=len, reverse=True))
-    # gaps are short: unlimited ones would make long runs of spaces slow
-    some, any_ = r"\s{1,2}", r"\s{0,2}"
-    dot = rf"(?:{any_}[\[({{]{any_}(?:{DOT_WORDS}|\.){any_}[\])}}]{any_}|{some}(?:{DOT_WORDS}){some})"
-    return re.compile(
-        rf"(?P<digit>\b(?:{digits})\b)"
-        rf"|(?P<plus>\bplus{some}(?=[0-9]|(?:{digits})\b))"
-        rf"|(?P<at>{any_}[\[({{]{any_}(?:{AT_WORDS}|@){any_}[\])}}]{any_}"
-        rf"|(?<=[A-Za-z0-9]){some}(?:{AT_WORDS}){some}(?=[A-Za-z0-9.-]+(?:{dot}[A-Za-z0-9-]+){{0,4}}{dot}(?:{DOMAINS})\b))"
-        rf"|(?P<dot>(?<=[A-Za-z0-9]){dot}(?=[A-Za-z0-9]))", re.IGNORECASE)
+    free = 0
+    for match in REPLACED.finditer(text):
+        word, (start, end) = match[0], match.span()
+        if word in DIGIT_OF:
+            yield start, end, DIGIT_OF[word]
+            free = end
+            continue
+        if word == "plus":
+            new, after = "+", NUMBER.match(text, end)
+        else:
+            new = "." if word in DOT_WORDS or word == "." else "@"
+            before = BEFORE.search(text, max(start - 5, free), start)
+            if not before:
+                continue
+            after = (CLOSED if OPENED.match(before[0]) else GAP if new == "." else HOST).match(text, end)
+            start = before.start()
+        if after:
+            yield start, after.end(), new
+            free = after.end()
 
 
 class Disguises:
-    """The transducers, compiled once per task."""
+    """The transducers; one is made per task."""
 
     def __init__(self):
         self.characters = plain_characters()
-        self.unusual = re.compile("[" + "".join(map(chr, sorted(self.characters))) + "]")
-        self.words = _word_rules()
-
-    def _word(self, match: re.Match) -> str:
-        kind = match.lastgroup
-        return DIGIT_OF.get(match[0].lower(), match[0]) if kind == "digit" else {"plus": "+", "at": "@", "dot": "."}[kind]
+        self.unusual = set(map(chr, self.characters))
 
     def undone(self, text: str) -> tuple[str, list[Rewritten]]:
-        """The normalised text and the steps that changed lengths, first step first."""
+        """The normalised text in lower case, and the steps that changed lengths, first step first."""
         steps = []
         if not text.isascii():
-            if self.unusual.search(text):
-                text = text.translate(self.characters)
-            steps.append(Rewritten(text, INVISIBLE, lambda match: ""))
+            if not self.unusual.isdisjoint(set(text)):
+                text = text.translate(self.characters).lower()
+            steps.append(Rewritten(text, ((*m.span(), "") for m in INVISIBLE.finditer(text))))
             text = steps[-1].text
-        steps.append(Rewritten(text, self.words, self._word))
+        steps.append(Rewritten(text, word_edits(text)))
         return steps[-1].text, steps
 
 
@@ -188,8 +206,10 @@ def find_personal_data(text: str, disguises: Disguises) -> list[tuple[str, int,
     found = {kind: [] for kind in KINDS}
     for kind, start, end in find_plain(text):
         found[kind].append((start, end, False))
-    normal, steps = disguises.undone(text)
-    if normal != text:
+    # only U+0130 becomes longer in lower case, which would shift the places
+    lowered = text.replace("İ", "i").lower()
+    normal, steps = disguises.undone(lowered)
+    if normal != lowered:
         plain_ends = {kind: [end for _, end, _ in found[kind]] for kind in KINDS}
         plain_starts = {kind: [start for start, _, _ in found[kind]] for kind in KINDS}
         for kind, start, end in find_plain(normal):
@@ -197,7 +217,7 @@ def find_personal_data(text: str, disguises: Disguises) -> list[tuple[str, int,
             for step in reversed(steps):
                 start, end = step.source_span(start, end)
             free = bisect_right(plain_ends[kind], start) == bisect_left(plain_starts[kind], end)
-            if free and text[start:end] != match:
+            if free and lowered[start:end] != match:
                 found[kind].append((start, end, True))
     return [(kind, *span) for kind in KINDS for span in sorted(found[kind])]
 
