@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ TOP = 2000
 UNKNOWN_LANG = "und"
 
 # Texts of one language are numbered in chunks of about this many bytes.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 # Sides of a counting tile; a tile with this share of its cells in occurrences is counted densely.
 TILE = 256
 CROWDED = TILE * TILE // 4
@@ -115,39 +116,38 @@ def next_level(codes: np.ndarray, marks: np.ndarray, ids: np.ndarray) -> tuple[n
     return ids[pairs // size], ids[pairs % size], counts, following[kept]
 
 
+def _chunk_rows(chunk: int, lang: str, codes: np.ndarray, units: dict[str, pa.Array]) -> pa.Table:
+    """A chunk as a table: one row with its codes, then one for each of its distinct units."""
+    size = len(units["n"])
+    head = pa.table({"chunk": [chunk], "lang": [lang], "codes": [codes.tobytes()]})
+    rest = pa.table({"chunk": np.full(size, chunk), "lang": pa.repeat(lang, size),
+                     "code": np.arange(size, dtype="i4"), **units})
+    return pa.concat_tables([head, rest], promote_options="default")
+
+
+CHUNK_TYPE = "chunk long, lang string, codes binary, code int, "
+
+
 def _word_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk = TaskContext.get().partitionId() << 32
     for batch in batches:
         for lang in pc.unique(batch.column("lang")):
             texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
             sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // CHUNK_BYTES)) + 1):
                 words, codes = encode_words(texts.slice(part[0], len(part)).to_pylist())
-                if len(words):
-                    counts = np.bincount(codes[codes >= 0], minlength=len(words))
-                    yield pa.RecordBatch.from_pylist([{
-                        "lang": lang.as_py(), "codes": codes.tobytes(),
-                        "units": [{"word": w, "n": n} for w, n in zip(words.to_pylist(), counts.tolist())]}],
-                        schema=WORD_CHUNK)
-
-
-def _pair_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(len(batch)):
-            frequent = batch.column("frequent")[i].values
-            left, right, counts, codes = next_level(
-                np.frombuffer(batch.column("codes")[i].as_py(), "<i4"),
-                frequent.field("code").to_numpy(), frequent.field("id").to_numpy())
-            if len(left):
-                units = pa.StructArray.from_arrays([pa.array(left), pa.array(right), pa.array(counts)],
-                                                   ["left", "right", "n"])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("lang").slice(i, 1), pa.array([codes.tobytes()]),
-                     pa.ListArray.from_arrays(pa.array([0, len(units)], pa.int32()), units)],
-                    ["lang", "codes", "units"])
+                counts = np.bincount(codes[codes >= 0], minlength=len(words))
+                yield from _chunk_rows(chunk, lang.as_py(), codes, {"word": words, "n": pa.array(counts)}).to_batches()
+                chunk += 1
 
 
-WORD_CHUNK = pa.schema([("lang", pa.string()), ("codes", pa.binary()), (
-    "units", pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())])))])
+def _pair_chunk(chunk: pa.Table, frequent: pa.Table) -> pa.Table:
+    """One chunk's next level, from its codes and the numbers of its frequent phrases."""
+    left, right, counts, codes = next_level(
+        np.frombuffer(chunk.column("codes")[0].as_py(), "<i4"),
+        frequent.column("code").to_numpy(), frequent.column("id").to_numpy())
+    return _chunk_rows(chunk.column("chunk")[0].as_py(), chunk.column("lang")[0].as_py(), codes,
+                       {"left": pa.array(left), "right": pa.array(right), "n": pa.array(counts)})
 
 
 def _numbered(df: DataFrame, order: list) -> DataFrame:
@@ -157,8 +157,7 @@ def _numbered(df: DataFrame, order: list) -> DataFrame:
 
 def _frequent(chunks: DataFrame, keys: list[str], min_count: int) -> tuple[DataFrame, DataFrame]:
     """Frequent units numbered by frequency, and the chunks' own counts, one row per unit."""
-    units = chunks.select("chunk", "lang", F.posexplode("units").alias("code", "unit")).select(
-        "chunk", "lang", "code", "unit.*")
+    units = chunks.where("code is not null").drop("codes")
     totals = units.groupBy("lang", *keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     return written(_numbered(totals, [F.desc("n"), "lang", *keys]), "phrase-units"), units
 
@@ -175,10 +174,8 @@ def mine_phrases(docs: DataFrame, text_col: str, lang_col: str, max_words: int =
     """
     rows = docs.select(F.coalesce(column(lang_col).cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"),
                        text_of(text_col).alias("text"))
-    chunk = "lang string, codes binary, units array<struct<%s>>"
-    chunks = written(rows.mapInArrow(_word_chunks, chunk % "word:string,n:long")
-                     .withColumn("chunk", F.monotonically_increasing_id()), "phrase-words")
-    sizes = written(chunks.select("lang", F.inline("units")).groupBy("lang").agg(F.sum("n").alias("n")),
+    chunks = written(rows.mapInArrow(_word_chunks, CHUNK_TYPE + "word string, n long"), "phrase-words")
+    sizes = written(chunks.where("code is not null").groupBy("lang").agg(F.sum("n").alias("n")),
                     "phrase-languages")
     totals, units = _frequent(chunks, ["word"], min_count)
     keys = ["word"]
@@ -186,12 +183,12 @@ def mine_phrases(docs: DataFrame, text_col: str, lang_col: str, max_words: int =
                           F.array("n").alias("tails"))
     found = []
     for _ in range(max_words - 1):
-        own = units.join(totals.select("lang", *keys, "id"), ["lang", *keys]) \
-            .groupBy("chunk").agg(F.collect_list(F.struct(F.col("code").cast("long").alias("code"), "id"))
-                                  .alias("frequent"))
-        pairs = chunks.select("chunk", "lang", "codes").join(own, "chunk").drop("chunk")
-        chunks = written(pairs.mapInArrow(_pair_chunks, chunk % "left:long,right:long,n:long")
-                         .withColumn("chunk", F.monotonically_increasing_id()), "phrase-pairs")
+        own = units.join(totals.select("lang", *keys, "id"), ["lang", *keys]).select(
+            F.col("chunk").alias("of_chunk"), "code", "id")
+        codes = chunks.where("codes is not null").select("chunk", "lang", "codes")
+        pairs = codes.groupBy("chunk").cogroup(own.groupBy("of_chunk")).applyInArrow(
+            _pair_chunk, CHUNK_TYPE + "left long, right long, n long")
+        chunks = written(pairs, "phrase-pairs")
         keys = ["left", "right"]
         totals, units = _frequent(chunks, keys, min_count)
         first = level.select(F.col("id").alias("left"), "phrase", "heads")
