@@ -156,10 +156,15 @@ def _numbered(df: DataFrame, order: list) -> DataFrame:
 
 
 def _frequent(chunks: DataFrame, keys: list[str], min_count: int) -> tuple[DataFrame, DataFrame]:
-    """Frequent units numbered by frequency, and the chunks' own counts, one row per unit."""
-    units = chunks.where("code is not null").drop("codes")
-    totals = units.groupBy("lang", *keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    return written(_numbered(totals, [F.desc("n"), "lang", *keys]), "phrase-units"), units
+    """Frequent units numbered by frequency, and where the chunks hold them.
+
+    All units are shuffled once, to be summed; a unit has one row per chunk at most.
+    """
+    total = F.sum("n").over(Window.partitionBy(*keys))
+    places = written(chunks.where("code is not null").select("chunk", "code", *keys, total.alias("total"))
+                     .where(F.col("total") >= min_count), "phrase-places")
+    totals = places.groupBy(*keys).agg(F.first("total").alias("n"))
+    return written(_numbered(totals, [F.desc("n"), *keys]), "phrase-units"), places
 
 
 def mine_phrases(docs: DataFrame, text_col: str, lang_col: str, max_words: int = MAX_WORDS,
@@ -177,21 +182,20 @@ def mine_phrases(docs: DataFrame, text_col: str, lang_col: str, max_words: int =
     chunks = written(rows.mapInArrow(_word_chunks, CHUNK_TYPE + "word string, n long"), "phrase-words")
     sizes = written(chunks.where("code is not null").groupBy("lang").agg(F.sum("n").alias("n")),
                     "phrase-languages")
-    totals, units = _frequent(chunks, ["word"], min_count)
-    keys = ["word"]
+    keys = ["lang", "word"]
+    totals, places = _frequent(chunks, keys, min_count)
     level = totals.select("id", "lang", F.col("word").alias("phrase"), "n", F.array("n").alias("heads"),
                           F.array("n").alias("tails"))
     found = []
     for _ in range(max_words - 1):
-        own = units.join(totals.select("lang", *keys, "id"), ["lang", *keys]).select(
-            F.col("chunk").alias("of_chunk"), "code", "id")
+        own = places.join(totals.select(*keys, "id"), keys).select(F.col("chunk").alias("of_chunk"), "code", "id")
         codes = chunks.where("codes is not null").select("chunk", "lang", "codes")
         pairs = codes.groupBy("chunk").cogroup(own.groupBy("of_chunk")).applyInArrow(
             _pair_chunk, CHUNK_TYPE + "left long, right long, n long")
         chunks = written(pairs, "phrase-pairs")
         keys = ["left", "right"]
-        totals, units = _frequent(chunks, keys, min_count)
-        first = level.select(F.col("id").alias("left"), "phrase", "heads")
+        totals, places = _frequent(chunks, keys, min_count)
+        first = level.select(F.col("id").alias("left"), "lang", "phrase", "heads")
         last = level.select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("last"), "tails")
         longer = written(totals.join(first, "left").join(last, "right").select(
             "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "n",
