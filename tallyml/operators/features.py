@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
@@ -102,6 +103,13 @@ class FeatureEncoder:
         """Categorical columns that get slots (a column with one value gets none)."""
         return [c for c in self.categorical if len(self.labels[c]) > 1]
 
+    @property
+    def slot_blocks(self) -> dict[str, tuple[int, int]]:
+        """First slot and number of slots of every input column."""
+        widths = {c: len(self.labels[c]) - 1 for c in self.categorical} | dict.fromkeys(self.numeric, 1)
+        ends = list(accumulate(widths.values()))
+        return {c: (end - width, width) for (c, width), end in zip(widths.items(), ends)}
+
     def transform(self, df: DataFrame) -> DataFrame:
         indexed = _declare_slots(self.indexer.transform(df), self.blocks, self.labels)
         encoded = indexed

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,18 @@ def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
         return small
     spark = small.sparkSession
     return F.broadcast(spark.createDataFrame(rows, small.schema))
+
+
+def join_table(big: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner",
+               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with a computed table on equal keys, where null equals null.
+
+    The table is broadcast up to ``max_rows`` rows, and shuffled beyond.
+    """
+    table = broadcast_if_small(table, max_rows)
+    for k in keys:
+        table = table.withColumnRenamed(k, f"__key_{k}")
+    same = F.lit(True)
+    for k in keys:
+        same = same & big[k].eqNullSafe(table[f"__key_{k}"])
+    return big.join(table, same, how).drop(*[f"__key_{k}" for k in keys])

@@ -65,7 +65,10 @@ def assign_buckets(
     valued = df.withColumn("__x", F.col(order_col).cast("double") + F.lit(0.0))
     probs = [i / num_buckets for i in range(1, num_buckets)]
     cuts = valued.agg(F.percentile_approx("__x", probs, 10 * num_buckets)).first()[0] or []
-    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)}), math.inf]
+    inner = sorted({c for c in cuts if math.isfinite(c)})
+    if not inner:  # no finite value: there is nothing to cut
+        return df.withColumn(bucket_col, F.lit(0.0))
+    splits = [-math.inf, *inner, math.inf]
     found = Bucketizer(splits=splits, inputCol="__x", outputCol=bucket_col, handleInvalid="keep") \
         .transform(valued).drop("__x")
     return found.withColumn(bucket_col, -F.col(bucket_col)) if descending else found

@@ -418,6 +418,15 @@ def scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", "label", "raw_score", "probability", "prediction")
 
 
+def explain_income_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each answer raised or lowered the logistic model's raw score of each test row."""
+    s = study(spark, data_dir)
+    scored = models.score(s.logistic, s.test, keep=("record_id", "features"))
+    return explain.contributions(s.logistic, scored.select("record_id", "features", "raw_score"), s.train,
+                                 s.encoder.slot_blocks) \
+        .select("record_id", "column_name", "contribution", "base_score", "raw_score")
+
+
 def gbt_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (10 rounds, depth 5) scored on every test row, 0.5 threshold."""
     s = study(spark, data_dir)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyml.operators import metrics as M
+from tallyml.operators.auc_differences import auc_differences
+from tallyml.operators.error_groups import error_combinations
 from tallyml.operators.running import running_totals
 from tallyml.sources.tables import CATEGORICAL_COLUMNS, checkpointed, read_table
 
@@ -71,8 +73,27 @@ def model_errors_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_table(spark, data_dir, "persons"))
 
 
+def scored_errors(scores: DataFrame, people: DataFrame, attributes=CATEGORICAL_COLUMNS) -> DataFrame:
+    """Whether each scored person was decided wrongly (``error`` 0 or 1), with their attributes."""
+    used = scores.dropna(subset=["label", "prediction"]).select("model_name", "record_id", "label", "prediction") \
+        .dropDuplicates(["model_name", "record_id"])
+    people = people.select("record_id", *attributes).dropDuplicates(["record_id"])
+    return used.join(people, "record_id").withColumn("error", (F.col("label") != F.col("prediction")).cast("int"))
+
+
+def worst_error_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of personal attributes in which a model errs at least twice as often as overall."""
+    rows = scored_errors(read_table(spark, data_dir, "model_scores"), read_table(spark, data_dir, "persons"))
+    return error_combinations(rows, "model_name", CATEGORICAL_COLUMNS)
+
+
+def model_auc_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models, whether one really ranks people better or the difference may be chance."""
+    return auc_differences(read_table(spark, data_dir, "model_scores"))
+
+
 # ---------------------------------------------------------------------------------------
-# The same result in SQL, for DuckDB over views named ``model_scores`` and ``persons``.
+# The same results in SQL, for DuckDB over views named ``model_scores`` and ``persons``.
 
 MODEL_ERRORS_BY_GROUP_SQL = f"""
 WITH s AS (
@@ -96,3 +117,70 @@ SELECT model_name, attribute, value, n, positive_rate, predicted_rate, accuracy,
        CASE WHEN p > 0 AND p < n THEN (places - p * (p + 1) / 2) / (p * (n - p)) END AS roc_auc
 FROM c
 """
+
+_HELD = {a: f"(1 - grouping({a}))" for a in CATEGORICAL_COLUMNS}
+
+WORST_ERROR_COMBINATIONS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT ON (model_name, record_id) * FROM model_scores
+  WHERE label IS NOT NULL AND prediction IS NOT NULL),
+r AS (SELECT s.model_name, (label <> prediction)::INTEGER AS error, p.*
+      FROM s JOIN (SELECT DISTINCT ON (record_id) * FROM persons) p USING (record_id)),
+c AS (
+  SELECT model_name, {", ".join(CATEGORICAL_COLUMNS)}, {", ".join(f"{h} AS h_{a}" for a, h in _HELD.items())},
+         count(*) AS n, sum(error)::BIGINT AS errors
+  FROM r GROUP BY model_name, CUBE ({", ".join(CATEGORICAL_COLUMNS)})),
+q AS (
+  SELECT c.*, {" + ".join(f"h_{a}" for a in CATEGORICAL_COLUMNS)} AS size
+  FROM c JOIN (SELECT model_name, count(*) AS all_n, sum(error) AS all_errors FROM r GROUP BY 1) t USING (model_name)
+  WHERE size > 0 AND errors > 0 AND 100 * n >= all_n AND errors * all_n >= 2 * all_errors * n)
+SELECT model_name,
+       list_filter([{", ".join(f"CASE WHEN h_{a} = 1 THEN '{a}' END" for a in CATEGORICAL_COLUMNS)}],
+                   lambda x: x IS NOT NULL) AS attributes,
+       list_transform(list_filter([{", ".join(f"{{'h': h_{a}, 'v': {a}}}" for a in CATEGORICAL_COLUMNS)}],
+                                  lambda x: x.h = 1), lambda x: x.v) AS values,
+       n, errors, errors / n AS error_rate
+FROM q
+WHERE NOT EXISTS (
+  SELECT 1 FROM q AS part WHERE part.model_name = q.model_name AND part.size < q.size
+  AND {" AND ".join(f"(part.h_{a} = 0 OR (q.h_{a} = 1 AND part.{a} IS NOT DISTINCT FROM q.{a}))"
+                    for a in CATEGORICAL_COLUMNS)})
+"""
+
+MODEL_AUC_DIFFERENCES_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (model_name, record_id) * FROM model_scores WHERE label IS NOT NULL AND score IS NOT NULL),
+b AS (
+  SELECT a.model_name AS model_a, b.model_name AS model_b, a.label, a.score AS sa, b.score AS sb
+  FROM s a JOIN s b ON a.record_id = b.record_id AND a.label = b.label AND a.model_name < b.model_name),
+r AS (
+  SELECT *, count(*) FILTER (label = 1) OVER (PARTITION BY model_a, model_b) AS p,
+         count(*) FILTER (label = 0) OVER (PARTITION BY model_a, model_b) AS n,
+         rank() OVER (PARTITION BY model_a, model_b ORDER BY sa)
+           + (count(*) OVER (PARTITION BY model_a, model_b, sa) - 1) / 2.0
+           - rank() OVER (PARTITION BY model_a, model_b, label ORDER BY sa)
+           - (count(*) OVER (PARTITION BY model_a, model_b, label, sa) - 1) / 2.0 AS others_a,
+         rank() OVER (PARTITION BY model_a, model_b ORDER BY sb)
+           + (count(*) OVER (PARTITION BY model_a, model_b, sb) - 1) / 2.0
+           - rank() OVER (PARTITION BY model_a, model_b, label ORDER BY sb)
+           - (count(*) OVER (PARTITION BY model_a, model_b, label, sb) - 1) / 2.0 AS others_b
+  FROM b),
+v AS (
+  SELECT *, CASE WHEN label = 1 THEN others_a / nullif(n, 0) ELSE 1 - others_a / nullif(p, 0) END AS a,
+         CASE WHEN label = 1 THEN others_b / nullif(n, 0) ELSE 1 - others_b / nullif(p, 0) END AS b
+  FROM r),
+m AS (
+  SELECT model_a, model_b, max(p) AS n_positive, max(n) AS n_negative,
+         avg(a) FILTER (label = 1) AS auc_a, avg(b) FILTER (label = 1) AS auc_b,
+         sqrt(var_samp(a) FILTER (label = 1) / max(p) + var_samp(a) FILTER (label = 0) / max(n)) AS std_error_a,
+         sqrt(var_samp(b) FILTER (label = 1) / max(p) + var_samp(b) FILTER (label = 0) / max(n)) AS std_error_b,
+         sqrt(var_samp(a - b) FILTER (label = 1) / max(p) + var_samp(a - b) FILTER (label = 0) / max(n)) AS std_error
+  FROM v GROUP BY ALL),
+names AS (SELECT DISTINCT model_name FROM model_scores)
+SELECT x.model_name AS model_a, y.model_name AS model_b, coalesce(n_positive, 0) AS n_positive,
+       coalesce(n_negative, 0) AS n_negative, auc_a, auc_b, std_error_a, std_error_b,
+       auc_a - auc_b AS difference, std_error,
+       auc_a - auc_b - 1.96 * std_error AS low, auc_a - auc_b + 1.96 * std_error AS high
+FROM names x JOIN names y ON x.model_name < y.model_name
+LEFT JOIN m ON m.model_a = x.model_name AND m.model_b = y.model_name
+"""

@@ -93,3 +93,13 @@ def test_exact_quantiles_equal_numpy(spark, rows, buckets):
         want = np.quantile(values, [0.25, 0.5, 0.75], method="linear")
         assert got[g].n_values == len(values)
         assert [got[g].a, got[g].b, got[g].c] == pytest.approx(list(want))
+
+
+def test_quantiles_of_nothing(spark):
+    """Only nulls, or nothing finite, leave no cut points between buckets."""
+    from tallyml.operators.running import assign_buckets, exact_quantiles
+
+    nulls = spark.createDataFrame([("a", None), ("b", None)], "g string, v double")
+    assert exact_quantiles(nulls, "g", "v", [0.5], ["m"], num_buckets=5).collect() == []
+    endless = spark.createDataFrame([(float("inf"),), (None,)], "v double")
+    assert {r[0] for r in assign_buckets(endless, "v", False, 4).select("__bucket").collect()} == {0.0}
