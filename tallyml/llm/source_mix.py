@@ -1,12 +1,12 @@
 """Mixing sources to target weights with hash-threshold histograms.
 
 Every row has a fixed pseudo-random hash.  A source whose target is 2.3 times its size takes
-each row twice and a third time those rows whose hash lies below the source's threshold.  The
-threshold comes from histograms, not from a sort: sizes are summed per source and hash bucket,
+each row twice and a third time those rows whose hash lies below the source's threshold; of the row
+at the threshold it takes the words that are still missing.  The threshold comes from histograms, not from a sort: sizes are summed per source and hash bucket,
 the running sum shows in which bucket the budget runs out, and only the rows of that bucket are
 summed again by finer buckets.  After ``LEVELS`` rounds a bucket holds a single hash.
-All steps are DataFrame operations; the histograms are combined inside each task first, so a
-source that holds most of the rows is no hot spot.
+All steps are DataFrame operations; the histograms are combined inside each task first and the plan,
+one row per source, is broadcast below a checked size, so a source that holds most of the rows is no hot spot.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ LEVELS = 4
 LEVEL_BITS = 12
 HASH_BITS = LEVELS * LEVEL_BITS
 MAX_REPEATS = 3
+# Plans of up to this many sources are broadcast.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(totals: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -50,19 +52,20 @@ def source_targets(totals: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFra
     return weighted.withColumn("target", target).select("source", "source_size", "target")
 
 
-def budget_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Hash thresholds: (``source``, ``cut``) so that sizes of rows with hash < cut sum to the budget.
+def budget_thresholds(rows: DataFrame, budgets: DataFrame, small: bool) -> DataFrame:
+    """Where each source's budget runs out: (``source``, ``cut``, ``rest``, ``rest_size``).
 
     ``rows`` has ``source``, ``size`` and ``hash`` (below 2**HASH_BITS); ``budgets`` has
-    ``source`` and ``left``, above 0 and below the source's total.  The sum misses the budget
-    by at most half of the rows at one hash.
+    ``source`` and ``left``, above 0 and below the source's total; ``small`` says that they may be
+    broadcast.  All rows with hash < cut fit; ``rest`` is what they leave of the budget, for the rows at
+    hash = cut, whose sizes add up to ``rest_size``.
     """
     state = budgets.select(F.col("source").alias("__source"), F.lit(0).cast("long").alias("__cut"),
                            F.col("left").cast("double").alias("__left"))
     for level in range(LEVELS):
         width = 1 << (HASH_BITS - level * LEVEL_BITS)
         step = width >> LEVEL_BITS
-        inside = rows.join(state, rows["source"].eqNullSafe(state["__source"])
+        inside = rows.join(F.broadcast(state) if small else state, rows["source"].eqNullSafe(state["__source"])
                            & (rows["hash"] >= state["__cut"])
                            & (rows["hash"] < state["__cut"] + width))
         histogram = inside.groupBy(
@@ -80,17 +83,16 @@ def budget_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
             "__source", (F.col("__cut") + F.col("b.__bucket") * step).alias("__cut"),
             (F.col("__left") - (F.col("b.__sum") - F.col("b.__size"))).alias("__left"),
             F.col("b.__size").alias("__size"))
-    # the last bucket is one hash: take its rows if that comes nearer to the budget
-    return state.select(F.col("__source").alias("source"),
-                        (F.col("__cut") + (2 * F.col("__left") >= F.col("__size")).cast("long"))
-                        .alias("cut"))
+    return state.select(F.col("__source").alias("source"), F.col("__cut").alias("cut"),
+                        F.col("__left").alias("rest"), F.col("__size").alias("rest_size"))
 
 
 def mix_sources(docs: DataFrame, id_col: str, source_col: str, size, seed: int = 0) -> DataFrame:
     """How often each document enters the mix.
 
     ``size`` is the expression of a document's size.  Returns ``id_col``, ``size``,
-    ``source_size``, ``target`` and ``copies`` (0 to 3), one row per input row.  A null source
+    ``source_size``, ``target``, ``copies`` (0 to 3 whole ones) and ``part`` (the size taken of one copy
+    more), one row per input row.  All copies and parts of a source add up to its target, rounded.  A null source
     is a source of its own; documents of size 0 count as any others but take nothing.  Rows
     that share an id share its hash, so they enter together.  Reruns agree.
     """
@@ -103,12 +105,15 @@ def mix_sources(docs: DataFrame, id_col: str, source_col: str, size, seed: int =
     targets = written(source_targets(totals).withColumn("whole", fixed)
                       .withColumn("left", F.col("target") - F.col("whole") * F.col("source_size")),
                       "mix-targets")
+    small = targets.count() <= BROADCAST_SOURCES
     open_ones = targets.where((F.col("left") > 0) & (F.col("left") < F.col("source_size")))
-    cuts = budget_thresholds(rows, open_ones.select("source", "left"))
+    cuts = budget_thresholds(rows, open_ones.select("source", "left"), small)
     plan = targets.join(cuts.withColumnRenamed("source", "__s"),
                         targets["source"].eqNullSafe(F.col("__s")), "left").drop("__s", "left")
     plan = plan.withColumnRenamed("source", "__source")
-    joined = rows.join(plan, rows["source"].eqNullSafe(plan["__source"]))
+    joined = rows.join(F.broadcast(plan) if small else plan, rows["source"].eqNullSafe(plan["__source"]))
     extra = F.coalesce(F.col("hash") < F.col("cut"), F.lit(False)).cast("long")
+    part = F.when(F.col("hash") == F.col("cut"), F.round(
+        F.col("rest") * F.col("size") / F.greatest(F.col("rest_size"), F.lit(1)))).otherwise(0)
     return joined.select(F.col("id").alias(id_col), "size", "source_size", "target",
-                         (F.col("whole") + extra).alias("copies"))
+                         (F.col("whole") + extra).alias("copies"), part.cast("long").alias("part"))

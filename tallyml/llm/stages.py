@@ -45,9 +45,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: not at all, or up to three times."""
+    """Documents as often as the mix takes them: not at all, or up to three times.
+
+    A document of which the mix takes a part counts whole from one half on.
+    """
     mix = source_mix.mix_sources(docs, "doc_id", "source", word_count()) \
-        .select(F.col("doc_id").alias("__id"), F.col("copies").alias("__copies")).where("__copies > 0") \
+        .select(F.col("doc_id").alias("__id"), (F.col("copies") + F.when(
+            F.col("part") > 0, (2 * F.col("part") >= F.col("size")).cast("long")).otherwise(0)).alias("__copies")) \
+        .where("__copies > 0") \
         .dropDuplicates(["__id"])
     taken = docs.join(mix, docs["doc_id"].eqNullSafe(F.col("__id")))
     return taken.withColumn("__turn", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies")))) \
