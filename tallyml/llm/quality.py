@@ -93,15 +93,21 @@ def measure(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejections per second, best first, measured on at most ``sample_rows`` rows."""
+    """The rules by rejections per second, best first, measured on at most ``sample_rows`` rows.
+
+    What a job costs without any rule is timed too and taken off.
+    """
     sample = docs.limit(sample_rows).persist()
     try:
         sample.count()
+        began = time.perf_counter()
+        sample.count()
+        idle = time.perf_counter() - began
         scored = []
         for rule in rules:
             began = time.perf_counter()
             rejected = sample.where(rule.rejects).count()
-            scored.append((-rejected / (time.perf_counter() - began), rule.name, rule))
+            scored.append((-rejected / max(time.perf_counter() - began - idle, 1e-3), rule.name, rule))
     finally:
         sample.unpersist()
     return [rule for _, _, rule in sorted(scored, key=lambda s: s[:2])]
@@ -142,3 +148,14 @@ def text_rules(text_col: str) -> list[Rule]:
     count = F.regexp_count(text, F.lit(WORD))
     letters = F.length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))
     return _rules(count, letters, symbol_count(text), repeated_words(words(text)))
+
+
+def character_rules(text_col: str) -> list[Rule]:
+    """Rules on what a text's characters are, for texts that already have words of usual length."""
+    text = text_of(text_col)
+    letters = F.regexp_count(text, F.lit(r"\p{L}"))
+    return [
+        Rule("mostly no letters", 2 * letters < F.length(text)),
+        Rule("damaged characters", 100 * F.regexp_count(text, F.lit(r"[\x{FFFD}\x00-\x08\x0E-\x1F]")) > F.length(text)),
+        Rule("shouting", 2 * F.regexp_count(text, F.lit(r"\p{Lu}")) > letters),
+    ]

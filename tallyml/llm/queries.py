@@ -91,13 +91,15 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = source_mix.mix_sources(read_table(spark, data_dir, "documents"), "doc_id", "source",
                                  word_count())
     return mix.select("doc_id", "size", "source_size", "target",
-                      (F.col("copies") * F.col("size")).alias("taken"))
+                      (F.col("copies") * F.col("size") + F.col("part")).alias("taken"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and the verdict of the quality rules."""
-    measured = quality.measure(read_table(spark, data_dir, "documents").select("doc_id", "text"), "text")
-    rules = quality.order_rules(measured, quality.measured_rules())
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    measured = quality.measure(docs, "text")
+    # the measures are there anyway; rules that need more are tried only on what those let pass
+    rules = quality.measured_rules() + quality.order_rules(docs, quality.character_rules("text"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality.base_failed().alias("base_failed"), quality.passes(rules).alias("kept"))

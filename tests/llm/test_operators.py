@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyml.llm import (
-    hash_ring, jaccard, line_dedup, neighbours, packing, quality, secrets, source_mix, stages,
+    hash_ring, jaccard, line_dedup, neighbours, packing, quality, queries, secrets, source_mix, stages,
     suffix_dedup, warc,
 )
 
@@ -176,19 +176,36 @@ def test_shards_are_even_and_few_rows_move(spark):
     assert hash_ring.assign_shards(rows.limit(0), "key", 4).count() == 0
 
 
-def test_mix_comes_near_the_targets(spark):
-    rows = [(i, None if i % 5 == 0 else "abcd"[i % 4], i % 11) for i in range(4000)] + [(9000, "tiny", 7)]
+def targets_of(sizes):
+    """Shares by weight 1, 2, 3, 1, ... in name order, none above three times its size: step by step."""
+    weight = {s: i % 3 + 1 for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    full, total = set(), sum(sizes.values())
+    while True:
+        left = total - sum(3 * sizes[s] for s in full)
+        unit = left / (sum(w for s, w in weight.items() if s not in full) or 1)
+        above = {s for s in sizes if s not in full and weight[s] * unit > 3 * sizes[s]}
+        if not above:
+            return {s: 3.0 * sizes[s] if s in full else weight[s] * unit for s in sizes}
+        full |= above
+
+
+@pytest.mark.parametrize("limit", [100_000, 0])
+def test_every_source_meets_its_target(spark, monkeypatch, limit):
+    monkeypatch.setattr(source_mix, "BROADCAST_SOURCES", limit)
+    rows = [(i, None if i % 5 == 0 else "abcd"[i % 4], i % 11) for i in range(4000)]
+    rows += [(9000, "tiny", 7), (9001, "uneven", 900), (9002, "uneven", 3), (9003, "words", 0), (9004, "words", None)]
     table = spark.createDataFrame(rows, "doc_id long, source string, n long")
     mix = source_mix.mix_sources(table, "doc_id", "source", F.col("n")).collect()
-    source = {i: s for i, s, _ in rows}
-    taken, target = Counter(), {}
+    source, sizes, taken = {i: s for i, s, _ in rows}, Counter(), Counter()
+    for _, s, n in rows:
+        sizes[s] += n or 0
+    expected = targets_of(sizes)
     for r in mix:
-        taken[source[r.doc_id]] += r.copies * r.size
-        target[source[r.doc_id]] = r.target
-        assert 0 <= r.copies <= 3
-    assert math.isclose(sum(target.values()), sum(n for _, _, n in rows))
-    assert target["tiny"] == 21 and taken["tiny"] == 21
-    assert all(abs(taken[s] - target[s]) <= 10 for s in target)
+        words = r.copies * r.size + r.part
+        taken[source[r.doc_id]] += words
+        assert 0 <= words <= 3 * r.size and 0 <= r.part <= r.size
+        assert math.isclose(r.target, expected[source[r.doc_id]]) and r.source_size == sizes[source[r.doc_id]]
+    assert len(mix) == len(rows) and all(abs(taken[s] - expected[s]) <= 0.5 for s in expected)
     assert sorted(mix) == sorted(source_mix.mix_sources(table, "doc_id", "source", F.col("n")).collect())
 
 
@@ -215,6 +232,29 @@ def test_quality_measures(docs, texts):
             len(own), sum(map(len, own)), len(lines) - len(set(lines)), len(covered))
 
 
+def test_rules_are_tried_in_order_and_only_where_needed(spark):
+    rows = spark.range(1000).select("id", F.lit("some text").alias("text"))
+    fails = F.raise_error(F.lit("tried too often")).cast("boolean")
+    none, most = quality.Rule("none", F.col("id") < 0), quality.Rule("most", F.col("id") >= 5)
+    assert [r.name for r in quality.order_rules(rows, [none, most])] == ["most", "none"]
+    late = quality.Rule("late", F.when(F.col("id") >= 5, fails).otherwise(F.col("id") == 3))
+    assert rows.where(quality.passes([most, late])).select("id").collect() == [(0,), (1,), (2,), (4,)]
+    unknown = quality.Rule("unknown", F.lit(None).cast("boolean"))
+    assert rows.where(quality.passes([unknown])).count() == rows.where(quality.passes([])).count() == 1000
+
+
+def test_quality_verdict(spark, tmp_path):
+    prose = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    texts = {"good": prose, "short": "too short", "null": None, "repeated": "a few words " * 40, "symbols": prose.replace(" ", " # "),
+             "shouting": prose.upper(), "numbers": " ".join(str(10**6 + i) for i in range(60)), "broken": prose.replace("w", "\ufffd")}
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts.values())], "doc_id long, text string") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    found = {list(texts)[r.doc_id]: r for r in queries.document_quality(spark, str(tmp_path)).collect()}
+    assert [name for name, r in found.items() if r.kept] == ["good"]
+    assert {name for name, r in found.items() if r.base_failed} == {"short", "null", "repeated"}
+    assert found["symbols"].n_symbols == 59 and found["good"].n_symbols == 0
+
+
 def test_known_lines_are_dropped(docs, texts):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\r\x0b\x0c"))
