@@ -105,12 +105,14 @@ def read_census_csv(spark, path: str, header: bool = True) -> DataFrame:
     """Read census CSV files into the fifteen typed fields with a declared schema.
 
     Every field is read as text with the padding kept, then typed by the rules above; with
-    ``header`` the first line of every file is dropped, even when it holds data.
+    ``header`` the first line of every file is dropped, even when it holds data.  Quotes are text like
+    any other, as in :func:`parse_lines`; lines that hold only spaces are skipped by Spark's reader.
     """
     text_schema = ", ".join(f"{name} string" for name, _ in CENSUS_FIELDS)
     raw = (spark.read.schema(text_schema)
            .option("header", header)
            .option("mode", "PERMISSIVE")
+           .option("quote", "")
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)
            .csv(path))

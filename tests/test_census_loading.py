@@ -102,3 +102,13 @@ def test_number_before_a_carriage_return_is_no_number(spark):
     row = spark.createDataFrame([("12", "12\r")], "a string, b string").selectExpr(
         *[f"{c} rlike '{PLAIN_DECIMAL}'".replace("\\", "\\\\") for c in "ab"]).first()
     assert tuple(row) == (True, False)
+
+
+def test_quotes_in_csv_files_are_text(spark, tmp_path):
+    """An opening quote does not swallow the commas behind it (made-up line)."""
+    from tallyml.sources.census_csv import read_census_csv
+
+    line = '39, "Private, 77516, "Ba"chelors", 13' + ", x" * 5 + ", 0, 0, 40, Here, <=50K"
+    (tmp_path / "upload.csv").write_text(f"header\n{line}\n")
+    row = read_census_csv(spark, str(tmp_path)).first()
+    assert (row.age, row.workclass, row.fnlwgt, row.education) == (39.0, ' "Private', 77516.0, ' "Ba"chelors"')
