@@ -19,14 +19,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyml.llm.common import column
+from tallyml.llm.common import column, own_name
 
 SLICE_BITS = 16
 SLICES = 1 << SLICE_BITS
 VIRTUAL_NODES = 256
 
-PLAN_SCHEMA = ("slice int, first_rank long, end_rank long, shard int, first_slot long, "
-               "home_shard int")
+RESULTS = ("shard", "slot", "home_shard")
+PLAN_SCHEMA = ("__piece int, __first_rank long, __end_rank long, __shard int, __first_slot long, "
+               "__home_shard int")
 
 
 def ring_nodes(shards: int, virtual_nodes: int = VIRTUAL_NODES) -> list[tuple[int, int]]:
@@ -84,8 +85,10 @@ def assign_shards(rows: DataFrame, key: str, shards: int, slack: float = 0.0) ->
 
     A null key is a key like any other.  Rows that share a key share a slice and are told
     apart by their other columns; fully identical rows get slots of their own.  An empty
-    table gives an empty result.  ``rows`` must not have columns of the added names.
+    table gives an empty result.  Columns of ``rows`` that have the name of an added one are
+    replaced; the key must not be among them.
     """
+    own_name(key, RESULTS)
     placed = rows.withColumn(
         "__slice", F.shiftrightunsigned(F.xxhash64(column(key)), 64 - SLICE_BITS).cast("int"))
     counts = {r[0]: r[1] for r in placed.groupBy("__slice").count().collect()}
@@ -94,9 +97,10 @@ def assign_shards(rows: DataFrame, key: str, shards: int, slack: float = 0.0) ->
     ranked = placed.withColumn(
         "__rank", F.row_number().over(Window.partitionBy("__slice").orderBy(*order)) - 1)
     # the plan has at most one row per slice and a few more, whatever the table's size
-    found = ranked.join(F.broadcast(plan), (F.col("__slice") == F.col("slice"))
-                        & (F.col("__rank") >= F.col("first_rank"))
-                        & (F.col("__rank") < F.col("end_rank")))
-    return found.select(*[column(c) for c in rows.columns], "shard",
-                        (F.col("first_slot") + F.col("__rank") - F.col("first_rank")).alias("slot"),
-                        "home_shard")
+    found = ranked.join(F.broadcast(plan), (F.col("__slice") == F.col("__piece"))
+                        & (F.col("__rank") >= F.col("__first_rank"))
+                        & (F.col("__rank") < F.col("__end_rank")))
+    slot = F.col("__first_slot") + F.col("__rank") - F.col("__first_rank")
+    return found.select(*[column(c) for c in rows.columns if c.lower() not in RESULTS],
+                        F.col("__shard").alias("shard"), slot.alias("slot"),
+                        F.col("__home_shard").alias("home_shard"))

@@ -44,10 +44,15 @@ def load_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a ``tokenizers`` JSON file.
 
     Such files write each byte as a printable character: itself where it is printable,
-    else the next free one from U+0100 on.
+    else the next free one from U+0100 on.  A file that changes texts first, or that splits them
+    into words in another way than ``SPLIT``, is refused: its ids would be wrong.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = json.load(file)
+    splitting = {"use_regex": True} | (spec.get("pre_tokenizer") or {})
+    if (spec.get("normalizer") or spec["model"].get("end_of_word_suffix") or splitting.get("type") != "ByteLevel"
+            or splitting.get("add_prefix_space") or not splitting["use_regex"]):
+        raise ValueError(f"{tokenizer_file} is no plain byte-level vocabulary")
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(plain)]
     to_byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}

@@ -20,6 +20,7 @@ from tallyml.llm.common import ASCII_SPACE, WORD, column, text_of
 
 SAMPLE_ROWS = 2000
 SYMBOLS = "[#*$%&|<>]"
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 class Rule(NamedTuple):
@@ -83,10 +84,10 @@ def repeated_words(word_list: Column, width: int = 3) -> Column:
 
 
 def measure(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (null text: 0)."""
+    """``docs`` with the columns ``MEASURES`` (null text: 0), which replace any that have their names."""
     text = text_of(text_col)
     return docs.withColumn("__words", words(text)).select(
-        *[column(c) for c in docs.columns], F.size("__words").cast("long").alias("n_words"),
+        *[column(c) for c in docs.columns if c.lower() not in MEASURES], F.size("__words").cast("long").alias("n_words"),
         word_chars(F.col("__words")).alias("word_chars"), symbol_count(text).alias("n_symbols"),
         repeated_lines(text).alias("n_dup_lines"),
         repeated_words(F.col("__words")).alias("n_repeat_words"))

@@ -1,6 +1,7 @@
 """The training-data operators against brute force, on small rows made up for the tests."""
 
 import io
+import json
 import math
 import os
 import random
@@ -176,6 +177,29 @@ def test_shards_are_even_and_few_rows_move(spark):
     assert hash_ring.assign_shards(rows.limit(0), "key", 4).count() == 0
 
 
+def test_added_columns_replace_those_of_the_same_name(spark):
+    rows = spark.range(50).select("id", *[F.lit("own").alias(c) for c in ("Shard", "slot", "slice", "first_rank")])
+    found = hash_ring.assign_shards(rows, "id", 4)
+    assert found.columns == ["id", "slice", "first_rank", "shard", "slot", "home_shard"]
+    assert Counter(r.shard for r in found.collect()) == {0: 13, 1: 13, 2: 12, 3: 12}
+    with pytest.raises(ValueError, match="rename"):
+        hash_ring.assign_shards(rows, "slot", 4)
+    measured = quality.measure(spark.createDataFrame([(7, "two words")], "N_words int, text string"), "text")
+    assert measured.columns == ["text", *quality.MEASURES] and measured.first().n_words == 2
+
+
+@pytest.mark.parametrize("change", [
+    {"normalizer": {"type": "Lowercase"}}, {"pre_tokenizer": {"type": "Whitespace"}}, {"pre_tokenizer": None},
+    {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}}])
+def test_vocabularies_that_split_otherwise_are_refused(tmp_path, change):
+    # a made-up vocabulary of one token
+    plain = {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False},
+             "added_tokens": [], "model": {"vocab": {"a": 0}}}
+    (tmp_path / "own.json").write_text(json.dumps(plain | change))
+    with pytest.raises(ValueError, match="byte-level"):
+        packing.load_encoding(str(tmp_path / "own.json"))
+
+
 def targets_of(sizes):
     """Shares by weight 1, 2, 3, 1, ... in name order, none above three times its size: step by step."""
     weight = {s: i % 3 + 1 for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
