@@ -7,10 +7,12 @@ the level before:
 1. texts are held as chunks of codes; neighbouring codes are pairs, counted inside the chunk in
    tiles of a square whose sides are the chunk's phrases by frequency.  A crowded tile is counted
    by address in one array, all others together as sorted coordinates;
-2. the chunks' counts are summed by pair; pairs that stay rare are dropped for good;
-3. frequent pairs are numbered by frequency, and each chunk learns the numbers of its own pairs.
+2. the chunks' counts are summed by pair, in buckets of pairs; pairs that stay rare are dropped
+   for good;
+3. frequent pairs are numbered, and each chunk learns the numbers of its own pairs.
 
 Only distinct pairs of a chunk travel, with their counts, so no word or language makes a hot key.
+A chunk sends its pairs of one bucket as one sorted and packed row of a few bytes a pair.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ CHUNK_BYTES = 8 << 20
 # Sides of a counting tile; a tile with this share of its cells in occurrences is counted densely.
 TILE = 256
 CROWDED = TILE * TILE // 4
+# Pairs are summed in buckets, one for this many words of text; no bucket has more pairs than that on average.
+BUCKET_WORDS = 2 << 20
 
 # Everything that ends a piece of text becomes a line break, a tab becomes a space.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -101,9 +105,10 @@ def next_level(codes: np.ndarray, marks: np.ndarray, ids: np.ndarray) -> tuple[n
     everywhere and ``ids`` their numbers.  Returns the two numbers of every distinct pair, its
     count, and the pairs in text order with ``NO_WORD`` between stretches.
     """
-    order = np.argsort(ids)
+    codes_end = max(int(codes.max(initial=0)), int(marks.max(initial=0))) + 1
+    order = np.argsort(-np.bincount(codes[codes >= 0], minlength=codes_end)[marks], kind="stable")
     ids, marks = ids[order], marks[order]
-    rank_of = np.full(max(int(codes.max(initial=0)), int(marks.max(initial=0))) + 2, NO_WORD, np.int64)
+    rank_of = np.full(codes_end + 1, NO_WORD, np.int64)
     rank_of[marks] = np.arange(len(marks))
     ranks = rank_of[codes]  # the last entry serves the gaps
     at = np.flatnonzero((ranks[:-1] >= 0) & (ranks[1:] >= 0))
@@ -116,16 +121,29 @@ def next_level(codes: np.ndarray, marks: np.ndarray, ids: np.ndarray) -> tuple[n
     return ids[pairs // size], ids[pairs % size], counts, following[kept]
 
 
-def _chunk_rows(chunk: int, lang: str, codes: np.ndarray, units: dict[str, pa.Array]) -> pa.Table:
-    """A chunk as a table: one row with its codes, then one for each of its distinct units."""
-    size = len(units["n"])
-    head = pa.table({"chunk": [chunk], "lang": [lang], "codes": [codes.tobytes()]})
-    rest = pa.table({"chunk": np.full(size, chunk), "lang": pa.repeat(lang, size),
-                     "code": np.arange(size, dtype="i4"), **units})
-    return pa.concat_tables([head, rest], promote_options="default")
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers of one length, compressed with the like bytes of each side by side."""
+    planes = [np.ascontiguousarray(c, "<i8").view("u1").reshape(-1, 8).T for c in columns]
+    return pa.compress(np.concatenate(planes).tobytes(), "zstd", asbytes=True)
 
 
-CHUNK_TYPE = "chunk long, lang string, codes binary, code int, "
+def unpack(data: bytes, columns: int, size: int) -> list[np.ndarray]:
+    """The ``columns`` of ``size`` numbers each that :func:`pack` was given."""
+    planes = np.frombuffer(pa.decompress(data, columns * 8 * size, "zstd", asbytes=True), "u1")
+    return [np.ascontiguousarray(c.T).view("<i8").ravel() for c in planes.reshape(columns, 8, size)]
+
+
+def _steps(numbers: np.ndarray) -> np.ndarray:
+    """Differences of sorted numbers, which pack better; ``cumsum`` undoes it."""
+    return np.diff(numbers, prepend=0)
+
+
+def bucket_of(left: np.ndarray, right: np.ndarray, buckets: int) -> np.ndarray:
+    mixed = (left.astype("u8") * np.uint64(0x9E3779B97F4A7C15) + right.astype("u8")) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype("i8")
+
+
+WORDS_TYPE = "chunk long, lang string, codes binary, code int, word string, n long"
 
 
 def _word_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,34 +155,91 @@ def _word_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // CHUNK_BYTES)) + 1):
                 words, codes = encode_words(texts.slice(part[0], len(part)).to_pylist())
                 counts = np.bincount(codes[codes >= 0], minlength=len(words))
-                yield from _chunk_rows(chunk, lang.as_py(), codes, {"word": words, "n": pa.array(counts)}).to_batches()
+                head = pa.table({"chunk": [chunk], "lang": [lang.as_py()], "codes": [codes.tobytes()]})
+                rest = pa.table({"chunk": np.full(len(words), chunk), "lang": pa.repeat(lang.as_py(), len(words)),
+                                 "code": np.arange(len(words), dtype="i4"), "word": words, "n": counts})
+                yield from pa.concat_tables([head, rest], promote_options="default").to_batches()
                 chunk += 1
 
 
-def _pair_chunk(chunk: pa.Table, frequent: pa.Table) -> pa.Table:
-    """One chunk's next level, from its codes and the numbers of its frequent phrases."""
-    left, right, counts, codes = next_level(
-        np.frombuffer(chunk.column("codes")[0].as_py(), "<i4"),
-        frequent.column("code").to_numpy(), frequent.column("id").to_numpy())
-    return _chunk_rows(chunk.column("chunk")[0].as_py(), chunk.column("lang")[0].as_py(), codes,
-                       {"left": pa.array(left), "right": pa.array(right), "n": pa.array(counts)})
-
-
-def _numbered(df: DataFrame, order: list) -> DataFrame:
-    """``df`` with ``id``, increasing in the given order but not without gaps."""
-    return df.orderBy(*order).withColumn("id", F.monotonically_increasing_id())
+PAIRS_TYPE = "chunk long, lang string, codes binary, bucket long, start long, size long, pairs binary"
 
 
-def _frequent(chunks: DataFrame, keys: list[str], min_count: int) -> tuple[DataFrame, DataFrame]:
-    """Frequent units numbered by frequency, and where the chunks hold them.
+def _pair_chunk(buckets: int):
+    """One chunk's next level, from its codes and the numbers of its frequent phrases.
 
-    All units are shuffled once, to be summed; a unit has one row per chunk at most.
+    Gives one row with the chunk's codes, and for each bucket one with the pairs that fall into it.
+    Pairs have their codes in the order of buckets, so a row needs only the first of them.
     """
-    total = F.sum("n").over(Window.partitionBy(*keys))
-    places = written(chunks.where("code is not null").select("chunk", "code", *keys, total.alias("total"))
-                     .where(F.col("total") >= min_count), "phrase-places")
-    totals = places.groupBy(*keys).agg(F.first("total").alias("n"))
-    return written(_numbered(totals, [F.desc("n"), *keys]), "phrase-units"), places
+    def next_rows(chunk: pa.Table, frequent: pa.Table) -> pa.Table:
+        if "places" in frequent.column_names:
+            known = [unpack(data, 2, size) for data, size in zip(
+                frequent.column("places").to_pylist(), frequent.column("size").to_pylist())]
+            marks, ids = (np.concatenate([np.cumsum(k[i]) for k in known] or [np.empty(0, "i8")]) for i in (0, 1))
+        else:
+            marks, ids = (frequent.column(name).to_numpy() for name in ("code", "id"))
+        left, right, counts, codes = next_level(np.frombuffer(chunk.column("codes")[0].as_py(), "<i4"), marks, ids)
+        bucket = bucket_of(left, right, buckets)
+        order = np.lexsort((right, left, bucket))
+        code_of = np.full(len(order) + 1, NO_WORD, "<i4")  # the last entry serves the gaps
+        code_of[order] = np.arange(len(order))
+        left, right, counts, bucket = left[order], right[order], counts[order], bucket[order]
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        ends = np.append(starts[1:], len(order))[:len(starts)]
+        number, lang = chunk.column("chunk")[0].as_py(), chunk.column("lang")[0].as_py()
+        head = pa.table({"chunk": [number], "lang": [lang], "codes": [code_of[codes].tobytes()]})
+        rest = pa.table({
+            "chunk": np.full(len(starts), number), "lang": pa.repeat(pa.scalar(lang, pa.string()), len(starts)),
+            "bucket": bucket[starts], "start": starts, "size": ends - starts,
+            "pairs": pa.array([pack(_steps(left[a:b]), right[a:b], counts[a:b]) for a, b in zip(starts, ends)],
+                              pa.binary())})
+        return pa.concat_tables([head, rest], promote_options="default")
+    return next_rows
+
+
+SUMS_TYPE = "id long, left long, right long, n long, of_chunk long, size long, places binary"
+
+
+def _sum_bucket(min_count: int):
+    """A bucket's frequent pairs, summed over all chunks and numbered, and where the chunks hold them."""
+    def sums(rows: pa.Table) -> pa.Table:
+        sizes = rows.column("size").to_pylist()
+        parts = [unpack(data, 3, size) for data, size in zip(rows.column("pairs").to_pylist(), sizes)]
+        left = np.concatenate([np.cumsum(p[0]) for p in parts])
+        right, counts = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
+        order = np.lexsort((right, left))
+        left, right = left[order], right[order]
+        first = np.append(True, (np.diff(left) != 0) | (np.diff(right) != 0))
+        unit = np.empty(len(order), np.int64)
+        unit[order] = np.cumsum(first) - 1
+        totals = np.add.reduceat(counts[order], np.flatnonzero(first))
+        frequent = totals >= min_count
+        ids = np.where(frequent, (rows.column("bucket")[0].as_py() << 32) + np.cumsum(frequent), NO_WORD)
+        units = pa.table({"id": ids[frequent], "left": left[first][frequent], "right": right[first][frequent],
+                          "n": totals[frequent]})
+        held, end = [], 0
+        for chunk, start, size in zip(rows.column("chunk").to_pylist(), rows.column("start").to_pylist(), sizes):
+            own = ids[unit[end:end + size]]
+            end += size
+            at = np.flatnonzero(own >= 0)
+            if len(at):
+                held.append((chunk, len(at), pack(_steps(start + at), _steps(own[at]))))
+        chunks, lengths, places = zip(*held) if held else ((), (), ())
+        return pa.concat_tables([units, pa.table({
+            "of_chunk": pa.array(chunks, pa.int64()), "size": pa.array(lengths, pa.int64()),
+            "places": pa.array(places, pa.binary())})], promote_options="default")
+    return sums
+
+
+def _frequent_words(chunks: DataFrame, min_count: int) -> DataFrame:
+    """Frequent words of each language where the chunks hold them; the first such place numbers the word."""
+    same = Window.partitionBy("lang", "word")
+    return written(
+        chunks.where("code is not null").withColumn("place", F.monotonically_increasing_id())
+        .withColumn("total", F.sum("n").over(same)).withColumn("id", F.min("place").over(same))
+        .where(F.col("total") >= min_count)
+        .select("chunk", "code", "id", *(F.when(F.col("place") == F.col("id"), F.col(c)).alias(c)
+                                         for c in ("lang", "word", "total"))), "phrase-places")
 
 
 def mine_phrases(docs: DataFrame, text_col: str, lang_col: str, max_words: int = MAX_WORDS,
@@ -179,22 +254,24 @@ def mine_phrases(docs: DataFrame, text_col: str, lang_col: str, max_words: int =
     """
     rows = docs.select(F.coalesce(column(lang_col).cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"),
                        text_of(text_col).alias("text"))
-    chunks = written(rows.mapInArrow(_word_chunks, CHUNK_TYPE + "word string, n long"), "phrase-words")
+    chunks = written(rows.mapInArrow(_word_chunks, WORDS_TYPE), "phrase-words")
     sizes = written(chunks.where("code is not null").groupBy("lang").agg(F.sum("n").alias("n")),
                     "phrase-languages")
-    keys = ["lang", "word"]
-    totals, places = _frequent(chunks, keys, min_count)
-    level = totals.select("id", "lang", F.col("word").alias("phrase"), "n", F.array("n").alias("heads"),
-                          F.array("n").alias("tails"))
+    buckets = (sizes.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS + 1
+    words = _frequent_words(chunks, min_count)
+    level = words.where("word is not null").select(
+        "id", "lang", F.col("word").alias("phrase"), F.col("total").alias("n"), F.array("total").alias("heads"),
+        F.array("total").alias("tails"))
+    own = words.select(F.col("chunk").alias("of_chunk"), "code", "id")
     found = []
     for _ in range(max_words - 1):
-        own = places.join(totals.select(*keys, "id"), keys).select(F.col("chunk").alias("of_chunk"), "code", "id")
         codes = chunks.where("codes is not null").select("chunk", "lang", "codes")
-        pairs = codes.groupBy("chunk").cogroup(own.groupBy("of_chunk")).applyInArrow(
-            _pair_chunk, CHUNK_TYPE + "left long, right long, n long")
-        chunks = written(pairs, "phrase-pairs")
-        keys = ["left", "right"]
-        totals, places = _frequent(chunks, keys, min_count)
+        chunks = written(codes.groupBy("chunk").cogroup(own.groupBy("of_chunk")).applyInArrow(
+            _pair_chunk(buckets), PAIRS_TYPE), "phrase-pairs")
+        sums = written(chunks.where("pairs is not null").select("bucket", "chunk", "start", "size", "pairs")
+                       .groupBy("bucket").applyInArrow(_sum_bucket(min_count), SUMS_TYPE), "phrase-sums")
+        totals = sums.where("id is not null").select("id", "left", "right", "n")
+        own = sums.where("places is not null").select("of_chunk", "size", "places")
         first = level.select(F.col("id").alias("left"), "lang", "phrase", "heads")
         last = level.select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("last"), "tails")
         longer = written(totals.join(first, "left").join(last, "right").select(
