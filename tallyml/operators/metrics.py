@@ -84,6 +84,38 @@ def score_counts(
     return checkpointed(counts)
 
 
+def binned_score_counts(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label",
+                        score: str = "score", max_points: int = 1000) -> DataFrame:
+    """Like :func:`score_counts`, with neighbouring scores merged into at most ``max_points`` bins a group.
+
+    Rows are binned before they are shuffled, so only bins travel, however many scores differ.  Bins
+    are cut at approximate quantiles of the positive and of the negative scores, and every cut is
+    a bin of its own.  No other bin holds much more than one part in ``max_points / 4`` of either
+    class, which bounds the error of the ROC area by about ``2 / max_points``.
+    """
+    df, keys = _groups(usable(df, label, score), group_cols)
+    value, positive = F.col(score).cast("double"), F.col(label) == 1
+    parts = max(1, (max_points - 1) // 4)
+    fractions = [(i + 0.5) / parts for i in range(parts)]
+
+    def quantiles(side: Column) -> Column:
+        found = F.percentile_approx(F.when(side, value), fractions, 40 * parts)
+        return F.coalesce(found, F.array().cast("array<double>"))
+
+    cuts = df.groupBy(*keys).agg(
+        F.array_sort(F.array_union(quantiles(positive), quantiles(~positive))).alias("__cuts"))
+    # binary search: the number of cuts below the score
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range((2 * parts).bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get(F.col("__cuts"), at + step - 1) < value, step).otherwise(0))
+    binned = _join_keys(df, cuts, keys).withColumn("__below", below)
+    on_cut = F.coalesce(F.get(F.col("__cuts"), F.col("__below")) == value, F.lit(False))
+    pos = positive.cast("long")
+    return checkpointed(binned.groupBy(*keys, "__below", on_cut.alias("__on_cut")).agg(
+        F.min(value).alias("threshold"), F.sum(pos).alias("p"), F.sum(1 - pos).alias("n"))
+        .drop("__below", "__on_cut"))
+
+
 def curve_from_counts(
     counts: DataFrame, group_cols: Sequence[str] = (), num_buckets: int | None = DEFAULT_BUCKETS
 ) -> DataFrame:
@@ -170,34 +202,6 @@ def areas(curve: DataFrame, group_cols: Sequence[str] = (), null_pr_if_one_class
     return _finish(out, group_cols)
 
 
-def coarse_curve(curve: DataFrame, group_cols: Sequence[str] = (), max_points: int = 1000) -> DataFrame:
-    """At most ``max_points`` points per group, each holding about an equal share of rows.
-
-    Consecutive scores are merged into bins of roughly 1/(max_points - 1) of the group's
-    rows; the highest score always keeps a point of its own.  A bin's point sits at its
-    lowest score, where ``tp``/``fp`` are exact, so F1 values at the returned thresholds are
-    exact and only the set of thresholds is coarse.  Areas over the coarse curve count
-    the rows inside one bin as tied.
-    """
-    df, keys = _groups(curve, group_cols)
-    total = (F.col("n_pos") + F.col("n_neg")).cast("double")
-    before = (F.col("prev_tp") + F.col("prev_fp")).cast("double")
-    bin_no = F.when(before == 0, F.lit(0)).otherwise(
-        1 + F.floor(before * F.lit(max_points - 1) / total)).cast("long")
-    coarse = df.withColumn("__bin", bin_no).groupBy(*keys, "__bin").agg(
-        F.min("threshold").alias("threshold"),
-        F.sum("p").alias("p"), F.sum("n").alias("n"),
-        F.max("tp").alias("tp"), F.max("fp").alias("fp"),
-        F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"),
-    )
-    out = coarse.select(
-        *keys, "threshold", "p", "n", "tp", "fp",
-        (F.col("tp") - F.col("p")).alias("prev_tp"), (F.col("fp") - F.col("n")).alias("prev_fp"),
-        "n_pos", "n_neg",
-    )
-    return _finish(out, group_cols)
-
-
 def coarse_f_measure_curve(curve: DataFrame, group_cols: Sequence[str] = (),
                            max_points: int = 1000) -> DataFrame:
     """At most ``max_points`` thresholds per group with their F1, the best one among them.

@@ -192,9 +192,9 @@ def threshold_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area per model from a curve coarsened to at most 1,000 equal-mass points."""
-    curve = M.coarse_curve(M.score_curve(scored_rows(spark, data_dir), MODEL), MODEL, 1000)
-    return M.areas(curve, MODEL).select("model_name", "roc_auc")
+    """ROC area per model from a curve of at most 1,000 points, binned before the rows are shuffled."""
+    counts = M.binned_score_counts(scored_rows(spark, data_dir), MODEL, max_points=1000)
+    return M.areas(M.curve_from_counts(counts, MODEL), MODEL).select("model_name", "roc_auc")
 
 
 def approx_f_measure_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ with column expressions only, so the same code serves batch loads and streams:
   for that field only.
 
 No field is quoted in these uploads, so splitting on ',' is exact.  When the uploads are
-files rather than lines, :func:`read_census_csv` lets Spark's CSV reader split them into
-text fields under a declared all-text schema and then applies the same typing; the reader's
-own number parsing is not used because it accepts forms such as '12d', 'NaN' or 'Inf'.
+files rather than lines, :func:`read_census_csv` reads them as text and parses the lines by the
+same rules.  Spark's CSV reader is not used: it skips lines that hold only spaces, and its
+number parsing accepts forms such as '12d', 'NaN' or 'Inf'.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyml.operators.joins import broadcast_if_small
 from tallyml.sources.tables import CENSUS_FIELDS, replace_external_table
 
 PLAIN_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
@@ -55,14 +56,19 @@ def parse_number(text: Column) -> Column:
         F.lit(None).cast("double"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One typed row per data line: file_name, line_no and the fifteen census fields."""
+def _typed_fields() -> list[Column]:
+    """The fifteen census fields of the column ``line``."""
     fields = _fields(F.col("line"))
     typed = []
     for i, (name, kind) in enumerate(CENSUS_FIELDS):
         piece = _field(fields, i)
         typed.append((parse_number(piece) if kind == "double" else piece).alias(name))
-    return data_lines(lines).select("file_name", "line_no", *typed)
+    return typed
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """One typed row per data line: file_name, line_no and the fifteen census fields."""
+    return data_lines(lines).select("file_name", "line_no", *_typed_fields())
 
 
 def reject_reason(line: Column) -> Column:
@@ -102,22 +108,15 @@ def quarantine_rejects(lines: DataFrame, table: str, base: str) -> DataFrame:
 
 
 def read_census_csv(spark, path: str, header: bool = True) -> DataFrame:
-    """Read census CSV files into the fifteen typed fields with a declared schema.
+    """The fifteen typed fields of every line in census CSV files, by the rules of :func:`parse_lines`.
 
-    Every field is read as text with the padding kept, then typed by the rules above; with
-    ``header`` the first line of every file is dropped, even when it holds data.  Quotes are text like
-    any other, as in :func:`parse_lines`; lines that hold only spaces are skipped by Spark's reader.
+    With ``header`` the first line of every file is dropped, even when it holds data.  Large files
+    are read in splits, so the first line is found as the first row of the split at a file's start.
     """
-    text_schema = ", ".join(f"{name} string" for name, _ in CENSUS_FIELDS)
-    raw = (spark.read.schema(text_schema)
-           .option("header", header)
-           .option("mode", "PERMISSIVE")
-           .option("quote", "")
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    typed = [
-        (parse_number(F.col(name)) if kind == "double" else F.col(name)).alias(name)
-        for name, kind in CENSUS_FIELDS
-    ]
-    return raw.select(*typed)
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("row"))
+    if header:
+        first = lines.where(F.col("split_start") == 0).groupBy("file").agg(F.min("row").alias("row"))
+        lines = lines.join(broadcast_if_small(first.select("row")), "row", "left_anti")
+    return lines.where(F.col("line") != "").select(*_typed_fields())

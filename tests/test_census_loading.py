@@ -112,3 +112,23 @@ def test_quotes_in_csv_files_are_text(spark, tmp_path):
     (tmp_path / "upload.csv").write_text(f"header\n{line}\n")
     row = read_census_csv(spark, str(tmp_path)).first()
     assert (row.age, row.workclass, row.fnlwgt, row.education) == (39.0, ' "Private', 77516.0, ' "Ba"chelors"')
+
+
+def test_csv_lines_of_spaces_are_records_and_large_files_lose_one_header(spark, tmp_path):
+    """Made-up files: one with a line of spaces, one headed by an empty line, one read in several splits."""
+    from tallyml.sources.census_csv import read_census_csv
+
+    (tmp_path / "a.csv").write_text("header\n   \n\n1,x\n")
+    (tmp_path / "b.csv").write_text("\n2,x\n")
+    (tmp_path / "c.csv").write_text("header\n" + "3,long\n" * 5000)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4096")
+    try:
+        rows = read_census_csv(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 3
+        found = {(r.age, r.workclass): r["count"] for r in rows.groupBy("age", "workclass").count().collect()}
+        assert found == {(None, None): 1, (1.0, "x"): 1, (2.0, "x"): 1, (3.0, "long"): 5000}
+        assert read_census_csv(spark, str(tmp_path), header=False).count() == 5005
+    finally:
+        spark.conf.set(size, before)

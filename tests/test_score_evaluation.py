@@ -97,6 +97,24 @@ def test_approx_roc_within_tolerance(spark, sf_mid):
         assert abs(approx[k] - exact[k]) <= 0.01 * exact[k]
 
 
+def test_binned_scores_keep_the_roc_area_of_uneven_models(spark):
+    """Made-up scores: rare negatives just below one very common score, rare positives, few scores, one class."""
+    rows = spark.range(20_000).selectExpr("id", "cast(id as double) / 20000 as u")
+    rare_negatives = rows.selectExpr("'common' as m", "double(id >= 9) as label", "if(id < 9, 0.9, 1.0) as score")
+    rare_positives = rows.selectExpr("'rare' as m", "double(id % 1000 = 7) as label", "u * u as score")
+    few = rows.selectExpr("'few' as m", "double(id % 3 = 0) as label", "double((id % 3 + id % 7) % 4) as score")
+    one_class = rows.selectExpr("'one' as m", "1.0d as label", "u as score")
+    scored = rare_negatives.union(rare_positives).union(few).union(one_class)
+    counts = M.binned_score_counts(scored, ["m"], max_points=100)
+    assert all(r["count"] <= 100 for r in counts.groupBy("m").count().collect())
+    binned = {r.m: r.roc_auc for r in M.areas(M.curve_from_counts(counts, ["m"]), ["m"]).collect()}
+    exact = {r.m: r.roc_auc for r in M.areas(M.score_curve(scored, ["m"]), ["m"]).collect()}
+    assert binned["one"] is None and exact["one"] is None
+    assert binned["common"] == exact["common"] == 1.0
+    assert binned["few"] == pytest.approx(exact["few"])
+    assert binned["rare"] == pytest.approx(exact["rare"], abs=0.02)
+
+
 def test_approx_f_curve_properties(spark, sf_mid):
     curve = se.approx_f_measure_curve(spark, sf_mid)
     best = {r.model_name: r.f_measure for r in se.best_f1_threshold(spark, sf_mid).collect()}
