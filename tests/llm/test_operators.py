@@ -6,14 +6,16 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyml.llm import (
-    hash_ring, jaccard, line_dedup, neighbours, packing, quality, queries, secrets, source_mix, stages,
+    common, hash_ring, jaccard, line_dedup, neighbours, packing, quality, queries, secrets, source_mix, stages,
     suffix_dedup, warc,
 )
 
@@ -246,6 +248,34 @@ def test_similar_groups_equal_all_pairs(docs, texts, width, percent):
     assert got == [(i, len(s), group[i]) for i, s in enumerate(sets)]
 
 
+def test_keys_travel_in_few_bytes_and_shared_ones_are_found():
+    chance = np.random.default_rng(5)
+    ids = np.sort(chance.choice(1_000_000, 2000, replace=False))
+    keys = [chance.integers(0, 1 << 47, 100, dtype=np.uint64) for _ in ids]
+    for i in range(0, 2000, 10):  # every tenth set has a key of the one before
+        keys[i][7] = keys[i - 1][3]
+    sets = pd.DataFrame({"id": ids, "keys": [jaccard._packed(k, jaccard.KEY_BYTES) for k in keys]}).sample(frac=1, random_state=1)
+    rows = pd.concat(jaccard._deal_keys(16)(iter([sets[:1200], sets[1200:]])))
+    sent = sum(len(zlib.compress(k + s, 1)) for k, s in zip(rows["keys"], rows["steps"]))
+    assert sent < 10 * 100 * len(ids)  # a key and an id as numbers take 16 bytes
+    found = pd.concat([jaccard._shared_keys(b) for _, b in rows.groupby("bucket")])
+    holders = defaultdict(list)
+    for i, own in zip(ids.tolist(), keys):
+        for key in own.tolist():
+            holders[key].append(i)
+    expected = [(k, i, len(h), min(h)) for k, h in holders.items() if len(h) > 1 for i in h]
+    assert len(expected) >= 400
+    assert sorted(map(tuple, found.to_numpy().tolist())) == sorted(expected)
+
+
+def test_few_rows_are_likely_among_a_few_ids(spark):
+    rows = spark.range(-5000, 5000).withColumn("id", F.when(F.col("id") != 7, F.col("id")))
+    wanted = spark.range(-5000, 5000, 100)
+    found = {r.id for r in common.likely_in(rows, "id", wanted, "likely").where("likely").collect()}
+    assert set(range(-5000, 5000, 100)) <= found
+    assert len(found) < 110
+
+
 def test_quality_measures(docs, texts):
     for r in quality.measure(docs, "text").collect():
         text, own = r.text or "", words_of(r.text)
