@@ -15,9 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyml.llm import (
-    common, hash_ring, jaccard, line_dedup, neighbours, packing, quality, queries, secrets, source_mix, stages,
+    hash_ring, jaccard, line_dedup, neighbours, packing, quality, queries, secrets, source_mix, stages,
     suffix_dedup, warc,
 )
+from tallyml.operators import joins
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, keep int"
 
@@ -271,7 +272,7 @@ def test_keys_travel_in_few_bytes_and_shared_ones_are_found():
 def test_few_rows_are_likely_among_a_few_ids(spark):
     rows = spark.range(-5000, 5000).withColumn("id", F.when(F.col("id") != 7, F.col("id")))
     wanted = spark.range(-5000, 5000, 100)
-    found = {r.id for r in common.likely_in(rows, "id", wanted, "likely").where("likely").collect()}
+    found = {r.id for r in joins.likely_in(rows, "id", wanted, "likely").where("likely").collect()}
     assert set(range(-5000, 5000, 100)) <= found
     assert len(found) < 110
 

@@ -96,3 +96,13 @@ def test_forward_backtest(spark, sf_mid):
     kept = im._all_kept_rows(spark, sf_mid).count()
     for r in table:
         assert 0 < r.threshold < 1 and r.n_train + r.n_test <= kept and r.accuracy > 0.5
+
+
+def test_only_records_that_repeat_are_moved(spark, sf_small, tmp_path):
+    spark.read.parquet(f"{sf_small}/persons.parquet").dropDuplicates(["record_id"]).coalesce(1) \
+        .sortWithinPartitions("record_id").write.parquet(f"{tmp_path}/sorted")
+    table = spark.read.parquet(f"{tmp_path}/sorted")
+    assert [r.record_id for r in cc.trimmed_records(table).select("record_id").collect()] == [
+        r.record_id for r in table.select("record_id").collect()]
+    nameless = table.limit(5).withColumn("record_id", F.when(F.col("record_id") < 0, 1).cast("long"))
+    assert cc.trimmed_records(table.union(table.limit(50)).union(nameless)).count() == table.count() + 1
