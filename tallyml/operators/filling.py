@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyml.operators.joins import join_table
-from tallyml.sources.tables import checkpointed
+from tallyml.sources.tables import stored
 
 FILLED = "filled_columns"
 
@@ -26,7 +26,7 @@ def fill_from_neighbours(df: DataFrame, group: str, order: Sequence[str], column
     nearest later one; values filled in do not count.  ``order`` must order the rows of a group
     without ties.  Rows whose group is null form one group.
     """
-    parts = checkpointed(df.repartitionByRange(group, *order).withColumn("__part", F.spark_partition_id()))
+    parts = stored(df.repartitionByRange(group, *order).withColumn("__part", F.spark_partition_id()))
     place, keys = F.struct(*order), [group, "__part"]
     ends = parts.groupBy(*keys).agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(f"__last_{c}") for c in columns],
