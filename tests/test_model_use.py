@@ -14,6 +14,7 @@ from tallyml.plans import income_models as im
 from tallyml.plans import model_use as mu
 from tallyml.plans import score_audits as sa
 from tallyml.plans.census_loading import census_lines
+from tallyml.sources import tables
 from tallyml.sources.census_csv import parse_lines
 
 from sql_compare import assert_same_rows
@@ -106,3 +107,9 @@ def test_only_records_that_repeat_are_moved(spark, sf_small, tmp_path):
         r.record_id for r in table.select("record_id").collect()]
     nameless = table.limit(5).withColumn("record_id", F.when(F.col("record_id") < 0, 1).cast("long"))
     assert cc.trimmed_records(table.union(table.limit(50)).union(nameless)).count() == table.count() + 1
+
+
+def test_large_tables_are_placed_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(tables, "PLACED_ROWS", 1000)
+    assert tables.placed(spark.range(20_001), "id").rdd.getNumPartitions() == 21
+    assert tables.placed(spark.range(10), "id").rdd.getNumPartitions() == 8
