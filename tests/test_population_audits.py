@@ -6,9 +6,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 from sql_compare import duck_rows
 
+from tallyml.operators import explain, models
 from tallyml.operators.error_groups import error_combinations
 from tallyml.operators.filling import fill_from_neighbours
 from tallyml.operators.raking import raked_weights
@@ -132,3 +134,19 @@ def test_answers_explain_the_raw_score(spark, sf_small):
     people = spark.read.parquet(f"{sf_small}/persons.parquet").dropDuplicates(["record_id"])
     by_answer = found.where("column_name = 'occupation'").join(people, "record_id").groupBy("occupation")
     assert by_answer.agg((F.max("contribution") - F.min("contribution")).alias("d")).agg(F.max("d")).first()[0] < 1e-9
+
+
+def test_contributions_read_sparse_and_dense_vectors_alike(spark):
+    # made-up rows: column a has two slots, column b one
+    points = [(0, [1.0, 0.0, 3.0], 1.0), (1, [0.0, 1.0, 0.0], 0.0), (2, [0.0, 0.0, 5.0], 1.0), (3, [0.0, 0.0, 0.0], 0.0)]
+    sparse = [(i, Vectors.sparse(3, [(s, v) for s, v in enumerate(x) if v]), y) for i, x, y in points]
+    dense = [(i + 4, Vectors.dense(x), y) for i, x, y in points]
+    rows = spark.createDataFrame(sparse + dense, ["id", "features", "label"])
+    model = models.train(rows, "logistic", regParam=0.1)
+    weights, means = model.coefficients.toArray(), [sum(x[s] for _, x, _ in points) / 4 for s in range(3)]
+    found = explain.contributions(model, rows.select("id", "features"), rows, {"a": (0, 2), "b": (2, 1)}).collect()
+    assert len(found) == 16
+    for r in found:
+        x = points[r.id % 4][1]
+        slots = (0, 1) if r.column_name == "a" else (2,)
+        assert r.contribution == pytest.approx(sum(weights[s] * (x[s] - means[s]) for s in slots), abs=1e-12)
