@@ -107,36 +107,31 @@ class IncomeStudy:
 
     @_once
     def rows(self) -> DataFrame:
-        """Complete, labelled rows with their side and fold, held until both sides are encoded."""
+        """Complete, labelled rows with their side and fold."""
         inputs = persons(self.spark, self.data_dir).select("record_id", *MODEL_INPUTS)
-        rows = model_rows(placed(inputs, "record_id"), self.seed)
-        return rows.persist(StorageLevel.MEMORY_AND_DISK)
+        return model_rows(placed(inputs, "record_id"), self.seed)
 
     @_once
     def encoder(self) -> FeatureEncoder:
-        train_rows = self.rows.where(F.col("split") == "train")
+        # codes do not depend on where rows lie, so they are counted without placing them
+        train_rows = model_rows(persons(self.spark, self.data_dir), self.seed).where(F.col("split") == "train")
         return fe.fit_encoder(train_rows, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS)
 
-    def _encoded(self, side: str) -> DataFrame:
-        part = self.rows.where(F.col("split") == side)
-        return self.encoder.transform(part).select("record_id", "label", "fold", "features")
-
     @_once
-    def _sides(self) -> tuple[DataFrame, DataFrame]:
-        train = self._encoded("train").persist(StorageLevel.MEMORY_AND_DISK)
-        test = self._encoded("test").persist(StorageLevel.MEMORY_AND_DISK)
-        train.count()
-        test.count()
-        self.rows.unpersist()
-        return train, test
+    def encoded(self) -> DataFrame:
+        """Both sides with their feature vectors, encoded in one pass and held."""
+        encoded = self.encoder.transform(self.rows).select("record_id", "label", "split", "fold", "features") \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        encoded.count()
+        return encoded
 
     @property
     def train(self) -> DataFrame:
-        return self._sides[0]
+        return self.encoded.where(F.col("split") == "train").drop("split")
 
     @property
     def test(self) -> DataFrame:
-        return self._sides[1]
+        return self.encoded.where(F.col("split") == "test").drop("split")
 
     @_once
     def prior(self) -> float:
@@ -151,10 +146,9 @@ class IncomeStudy:
 
     def release(self) -> None:
         """Free the encoded rows of a study that newer data has replaced."""
-        for name in ("rows", "_sides"):
-            held = self.__dict__.get(f"_{name}_value", ())
-            for df in held if isinstance(held, tuple) else (held,):
-                df.unpersist()
+        held = self.__dict__.get("_encoded_value")
+        if held is not None:
+            held.unpersist()
 
     def _kept(self, name: str, kind, fit):
         """The model kept under ``name`` for this data, or a new fit that is then kept.

@@ -56,19 +56,23 @@ def parse_number(text: Column) -> Column:
         F.lit(None).cast("double"))
 
 
-def _typed_fields() -> list[Column]:
-    """The fifteen census fields of the column ``line``."""
-    fields = _fields(F.col("line"))
+def _typed_fields(lines: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and the fifteen census fields of the column ``line``.
+
+    The fields come from ``inline``, past which no later filter on them moves: such a filter would
+    split and parse the line again for each of its conditions.
+    """
     typed = []
     for i, (name, kind) in enumerate(CENSUS_FIELDS):
-        piece = _field(fields, i)
+        piece = _field(F.col("__fields"), i)
         typed.append((parse_number(piece) if kind == "double" else piece).alias(name))
-    return typed
+    return lines.select(*keep, _fields(F.col("line")).alias("__fields")) \
+        .select(*keep, F.inline(F.array(F.struct(*typed))))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One typed row per data line: file_name, line_no and the fifteen census fields."""
-    return data_lines(lines).select("file_name", "line_no", *_typed_fields())
+    return _typed_fields(data_lines(lines), "file_name", "line_no")
 
 
 def reject_reason(line: Column) -> Column:
@@ -119,4 +123,4 @@ def read_census_csv(spark, path: str, header: bool = True) -> DataFrame:
     if header:
         first = lines.where(F.col("split_start") == 0).groupBy("file").agg(F.min("row").alias("row"))
         lines = lines.join(broadcast_if_small(first.select("row")), "row", "left_anti")
-    return lines.where(F.col("line") != "").select(*_typed_fields())
+    return _typed_fields(lines.where(F.col("line") != ""))

@@ -132,3 +132,10 @@ def test_csv_lines_of_spaces_are_records_and_large_files_lose_one_header(spark,
         assert read_census_csv(spark, str(tmp_path), header=False).count() == 5005
     finally:
         spark.conf.set(size, before)
+
+
+def test_a_filter_on_fields_does_not_split_lines_again(spark):
+    lines = spark.createDataFrame([("f", 2, "39, State-gov"), ("f", 3, ", Private")], "file_name string, line_no long, line string")
+    kept = census_csv.parse_lines(lines).where("age IS NOT NULL AND workclass IS NOT NULL")
+    assert [(r.age, r.workclass) for r in kept.collect()] == [(39.0, " State-gov")]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("split(line") == 1
