@@ -7,15 +7,13 @@ plain double columns, so evaluation and thresholding stay in DataFrame expressio
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyml.operators.boosting import BoostedTrees
+
 FAMILIES = ("logistic", "gbt", "forest")
 
 # Settings each family uses unless the caller overrides them.
@@ -34,7 +32,7 @@ def estimator(family: str, label: str = "label", features: str = "features", **p
     if family not in FAMILIES:
         raise ValueError(f"unknown family {family!r}; expected one of {FAMILIES}")
     settings = {**DEFAULTS[family], **params}
-    cls = {"logistic": LogisticRegression, "gbt": GBTClassifier,
+    cls = {"logistic": LogisticRegression, "gbt": BoostedTrees,
            "forest": RandomForestClassifier}[family]
     return cls(labelCol=label, featuresCol=features, **settings)
 

@@ -269,7 +269,7 @@ def _keep_quietly(write) -> None:
 
 
 # Bump when the encoding or the model settings change, so older kept models are not reused.
-MODEL_FORMAT = "income-models-3"
+MODEL_FORMAT = "income-models-4"
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
